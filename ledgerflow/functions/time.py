@@ -72,3 +72,13 @@ def strict_iso_date(text: Column) -> Column:
 def iso_day_of_week(d: Column) -> Column:
     """ISO day of week, 1 = Monday to 7 = Sunday."""
     return (F.pmod(F.dayofweek(d) + 5, F.lit(7)) + 1).cast("int")
+
+
+def instant(moment) -> Column:
+    """A timezone-aware ``datetime`` as a TIMESTAMP literal, exact to the microsecond."""
+    import datetime as dt
+    if moment.tzinfo is None:
+        raise ValueError("give the moment with a time zone, e.g. datetime.timezone.utc")
+    delta = moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return F.timestamp_micros(F.lit(micros))
