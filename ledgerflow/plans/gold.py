@@ -61,23 +61,27 @@ def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) stating what each query returns, over the raw tables
 # registered as views under their own names. Tests compare the Spark results with these.
 
-_SURVIVOR_CUSTOMERS_SQL = """
+def survivor_customers_sql(source: str = "bank_customers") -> str:
+    return f"""
 SELECT customer_id, first_name, last_name, email, address, created_at, ingestion_timestamp,
        source_file
 FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY
         ingestion_timestamp DESC NULLS LAST, created_at DESC NULLS LAST,
         first_name DESC NULLS LAST, last_name DESC NULLS LAST, email DESC NULLS LAST,
         address DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
-      FROM bank_customers) WHERE rn = 1
+      FROM {source}) WHERE rn = 1
 """
 
-CLEAN_CUSTOMERS_SQL = f"""
+
+def clean_customers_sql(source: str = "bank_customers") -> str:
+    return f"""
 SELECT customer_id, first_name, last_name, lower(trim(email, ' ')) AS email, address,
        created_at, ingestion_timestamp, source_file
-FROM ({_SURVIVOR_CUSTOMERS_SQL})
+FROM ({survivor_customers_sql(source)})
 WHERE contains(lower(trim(email, ' ')), '@')
 """
 
+
 _PLAIN_NUMBER_SQL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
 MONEY_CAST_SQL = f"""
@@ -87,7 +91,9 @@ SELECT account_id, current_balance,
 FROM bank_accounts
 """
 
-CLEAN_ACCOUNTS_SQL = f"""
+
+def clean_accounts_sql(source: str = "bank_accounts") -> str:
+    return f"""
 SELECT account_id, customer_id, account_type, balance AS current_balance, opened_at,
        ingestion_timestamp, source_file
 FROM (SELECT *, CASE WHEN regexp_matches(trim(current_balance, ' '), {_PLAIN_NUMBER_SQL})
@@ -96,25 +102,59 @@ FROM (SELECT *, CASE WHEN regexp_matches(trim(current_balance, ' '), {_PLAIN_NUM
                ingestion_timestamp DESC NULLS LAST, customer_id DESC NULLS LAST,
                account_type DESC NULLS LAST, current_balance DESC NULLS LAST,
                opened_at DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
-      FROM bank_accounts)
+      FROM {source})
 WHERE rn = 1 AND balance >= 0
 """
 
-DEDUP_BY_KEY_SQL = """
+
+def dedup_transactions_sql(source: str = "bank_transactions") -> str:
+    return f"""
 SELECT transaction_id, account_id, amount, transaction_type, transaction_date,
        ingestion_timestamp, source_file
 FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY
         ingestion_timestamp DESC NULLS LAST, transaction_date DESC NULLS LAST,
         amount DESC NULLS LAST, account_id DESC NULLS LAST, transaction_type DESC NULLS LAST,
         source_file DESC NULLS LAST) AS rn
-      FROM bank_transactions) WHERE rn = 1
+      FROM {source}) WHERE rn = 1
 """
 
-CLEAN_TRANSACTIONS_SQL = f"""
-SELECT * FROM ({DEDUP_BY_KEY_SQL})
+
+def clean_transactions_sql(source: str = "bank_transactions") -> str:
+    return f"""
+SELECT * FROM ({dedup_transactions_sql(source)})
 WHERE amount IS NOT NULL AND NOT isnan(amount) AND NOT isinf(amount) AND amount > 0
 """
 
+
+def customer_360_sql(customers: str, accounts: str) -> str:
+    return f"""
+SELECT c.customer_id, c.first_name, c.last_name, c.email, c.address, c.created_at,
+       c.ingestion_timestamp, c.source_file,
+       coalesce(t.total_balance, 0.0) AS total_balance,
+       coalesce(t.number_of_accounts, 0)::BIGINT AS number_of_accounts
+FROM {customers} c
+LEFT JOIN (SELECT customer_id, sum(current_balance) AS total_balance,
+                  count(account_id) AS number_of_accounts
+           FROM {accounts} GROUP BY customer_id) t ON c.customer_id = t.customer_id
+"""
+
+
+def daily_movements_sql(transactions: str) -> str:
+    return f"""
+SELECT strftime(CAST(timezone('UTC', transaction_date) AS DATE), '%Y-%m-%d') AS movement_date,
+       transaction_type, sum(amount) AS daily_total_amount,
+       count(transaction_id)::BIGINT AS transaction_count
+FROM {transactions}
+GROUP BY 1, 2 ORDER BY 1
+"""
+
+
+_SURVIVOR_CUSTOMERS_SQL = survivor_customers_sql()
+CLEAN_CUSTOMERS_SQL = clean_customers_sql()
+CLEAN_ACCOUNTS_SQL = clean_accounts_sql()
+DEDUP_BY_KEY_SQL = dedup_transactions_sql()
+CLEAN_TRANSACTIONS_SQL = clean_transactions_sql()
+
 NORMALISE_EMAILS_SQL = """
 SELECT customer_id, email AS email_raw, lower(trim(email, ' ')) AS email_normalised,
        coalesce(contains(lower(trim(email, ' ')), '@'), false) AS is_valid
@@ -127,14 +167,7 @@ SELECT customer_id, sum(current_balance) AS total_balance,
 FROM ({CLEAN_ACCOUNTS_SQL}) GROUP BY customer_id
 """
 
-CUSTOMER_360_SQL = f"""
-SELECT c.customer_id, c.first_name, c.last_name, c.email, c.address, c.created_at,
-       c.ingestion_timestamp, c.source_file,
-       coalesce(t.total_balance, 0.0) AS total_balance,
-       coalesce(t.number_of_accounts, 0)::BIGINT AS number_of_accounts
-FROM ({CLEAN_CUSTOMERS_SQL}) c
-LEFT JOIN ({ACCOUNT_TOTALS_SQL}) t ON c.customer_id = t.customer_id
-"""
+CUSTOMER_360_SQL = customer_360_sql(f"({CLEAN_CUSTOMERS_SQL})", f"({CLEAN_ACCOUNTS_SQL})")
 
 TOP_CUSTOMERS_SQL = f"""
 SELECT first_name, last_name, total_balance, number_of_accounts
@@ -142,13 +175,7 @@ FROM ({CUSTOMER_360_SQL})
 ORDER BY total_balance DESC, customer_id ASC NULLS LAST LIMIT 5
 """
 
-DAILY_MOVEMENTS_SQL = f"""
-SELECT strftime(CAST(timezone('UTC', transaction_date) AS DATE), '%Y-%m-%d') AS movement_date,
-       transaction_type, sum(amount) AS daily_total_amount,
-       count(transaction_id)::BIGINT AS transaction_count
-FROM ({CLEAN_TRANSACTIONS_SQL})
-GROUP BY 1, 2 ORDER BY 1
-"""
+DAILY_MOVEMENTS_SQL = daily_movements_sql(f"({CLEAN_TRANSACTIONS_SQL})")
 
 DAILY_PREVIEW_SQL = f"""
 SELECT * FROM ({DAILY_MOVEMENTS_SQL})

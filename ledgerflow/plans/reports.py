@@ -6,11 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import activity, cleaning, quality
+from ledgerflow.operators import activity, quality
 from ledgerflow.plans import gold
 from ledgerflow.plans.gold import (
     CLEAN_ACCOUNTS_SQL, CLEAN_CUSTOMERS_SQL, CLEAN_TRANSACTIONS_SQL, CUSTOMER_360_SQL,
-    _PLAIN_NUMBER_SQL, _SURVIVOR_CUSTOMERS_SQL, DEDUP_BY_KEY_SQL,
+    _PLAIN_NUMBER_SQL,
 )
 from ledgerflow.sources import tables
 
@@ -448,44 +448,3 @@ SELECT change_id, batch_no, customer_id,
        END AS issue
 FROM customer_changes
 """
-
-ENFORCE_SCHEMA_ACCOUNTS_SQL = f"""
-SELECT account_id, customer_id, account_type, bal AS current_balance, opened AS opened_at,
-       ingestion_timestamp, source_file,
-       CASE WHEN current_balance IS NOT NULL AND bal IS NULL THEN 'bad_balance'
-            WHEN opened_at IS NOT NULL AND opened IS NULL THEN 'bad_opened_at' END
-         AS reject_reason
-FROM (SELECT *, CASE WHEN regexp_matches(trim(current_balance, ' '), {_PLAIN_NUMBER_SQL})
-                     THEN TRY_CAST(trim(current_balance, ' ') AS DOUBLE) END AS bal,
-             CASE WHEN regexp_full_match(opened_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-                  THEN TRY_CAST(opened_at AS DATE) END AS opened
-      FROM bank_accounts)
-"""
-
-REJECT_REPORT_SQL = f"""
-SELECT 'customers' AS table_name, customer_id AS record_id, 'invalid_email' AS reason,
-       ingestion_timestamp, source_file
-FROM ({_SURVIVOR_CUSTOMERS_SQL})
-WHERE NOT coalesce(contains(lower(trim(email, ' ')), '@'), false)
-UNION ALL
-SELECT 'accounts', account_id,
-       CASE WHEN current_balance IS NULL THEN 'missing_balance'
-            WHEN bal IS NULL THEN 'unreadable_balance' ELSE 'negative_balance' END,
-       ingestion_timestamp, source_file
-FROM (SELECT *, CASE WHEN regexp_matches(trim(current_balance, ' '), {_PLAIN_NUMBER_SQL})
-                     THEN TRY_CAST(trim(current_balance, ' ') AS DOUBLE) END AS bal,
-             row_number() OVER (PARTITION BY account_id ORDER BY
-               ingestion_timestamp DESC NULLS LAST, customer_id DESC NULLS LAST,
-               account_type DESC NULLS LAST, current_balance DESC NULLS LAST,
-               opened_at DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
-      FROM bank_accounts)
-WHERE rn = 1 AND (bal IS NULL OR bal < 0)
-UNION ALL
-SELECT 'transactions', transaction_id,
-       CASE WHEN amount IS NULL THEN 'missing_amount'
-            WHEN isnan(amount) OR isinf(amount) THEN 'non_finite_amount'
-            ELSE 'non_positive_amount' END,
-       ingestion_timestamp, source_file
-FROM ({DEDUP_BY_KEY_SQL})
-WHERE amount IS NULL OR isnan(amount) OR isinf(amount) OR amount <= 0
-"""
