@@ -62,3 +62,9 @@ def read_text(spark: SparkSession, path: str) -> str:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library created itself during the same run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
