@@ -46,18 +46,29 @@ def commits(spark: SparkSession, path: str) -> list[dict]:
     return sorted(found, key=lambda c: c["version"])
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    done = commits(spark, path)
-    return done[-1]["version"] if done else None
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Newest committed version, or the newest below ``before`` when it is given."""
+    done = [c["version"] for c in commits(spark, path)
+            if before is None or c["version"] < before]
+    return done[-1] if done else None
 
 
 def write_version(df: DataFrame, path: str, operation: str = "WRITE",
-                  extra: dict | None = None) -> int:
-    """Write ``df`` as the next version and commit it; return the version number."""
+                  extra: dict | None = None, version: int | None = None) -> int:
+    """Write ``df`` as the next version and commit it; return the version number.
+
+    A caller that numbers versions itself (a streaming micro-batch uses its batch id) passes
+    ``version``; rewriting that version with the same rows is then harmless, which makes a
+    replayed micro-batch idempotent.
+    """
     spark = df.sparkSession
-    present = _version_numbers(spark, path)
-    version = present[-1] + 1 if present else 0
-    df.write.mode("errorifexists").parquet(f"{path}/{VERSION_PREFIX}{version}")
+    if version is None:
+        present = _version_numbers(spark, path)
+        version = present[-1] + 1 if present else 0
+        mode = "errorifexists"
+    else:
+        mode = "overwrite"
+    df.write.mode(mode).parquet(f"{path}/{VERSION_PREFIX}{version}")
     info = {"version": version, "operation": operation,
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
     info.update(extra or {})
