@@ -83,9 +83,14 @@ def dormancy_model(clean_accounts: DataFrame, clean_tx: DataFrame, feature_end:
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipe.fit(train)
-    from pyspark.ml.functions import vector_to_array
-    scored = model.transform(data).select(
-        "account_id", vector_to_array("probability")[1].alias("dormancy_score"), "label")
+    scaler, lr = model.stages[1], model.stages[2]
+    # Score with the fitted weights as a plain column expression: the model is a dozen
+    # numbers, so scoring stays in generated code with no vector conversion per row.
+    margin = F.lit(float(lr.intercept))
+    for name, w, sd in zip(FEATURES, lr.coefficients.toArray(), scaler.std.toArray()):
+        if sd > 0:
+            margin = margin + F.lit(float(w / sd)) * F.col(name)
+    scored = data.select("account_id", (1 / (1 + F.exp(-margin))).alias("dormancy_score"), "label")
     held_scored = scored.join(held_ids, "account_id", "left_semi")
     n_held = held.count()
     classes = held_scored.select("label").distinct().count()
@@ -127,6 +132,17 @@ def segment_customers(features: DataFrame, k: int = 4, seed: int = 42) -> DataFr
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=30),
     ])
     model = pipe.fit(keyed)
-    return model.transform(keyed).select(
-        "customer_id", F.col("segment").cast("int").alias("segment"), "total_balance",
+    scaler, km = model.stages[1], model.stages[2]
+    mean, std = scaler.mean.toArray(), scaler.std.toArray()
+    # Nearest centre by squared distance in the standardised space, as column expressions.
+    dists = []
+    for centre in km.clusterCenters():
+        d = F.lit(0.0)
+        for name, mu, sd, c in zip(cols, mean, std, centre):
+            z = (F.col(name) - F.lit(float(mu))) / F.lit(float(sd)) if sd > 0 else F.lit(0.0)
+            d = d + (z - F.lit(float(c))) * (z - F.lit(float(c)))
+        dists.append(d)
+    nearest = F.array_position(F.array(*dists), F.array_min(F.array(*dists))) - 1
+    return keyed.select(
+        "customer_id", nearest.cast("int").alias("segment"), "total_balance",
         "number_of_accounts", "transaction_count", "net_flow")

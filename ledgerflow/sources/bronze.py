@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,13 +43,12 @@ BATCH_PREFIX = "batch_no="
 
 
 def stored_batches(spark: SparkSession, path: str) -> list[int]:
-    """Batch numbers committed to an append-only table."""
-    out = []
+    """Batch numbers committed to an append-only table (one manifest per append run)."""
+    out: list[int] = []
     for f in fs.list_files(spark, f"{path}/_batches", recursive=False):
-        name = f.rsplit("/", 1)[-1]
-        if name.endswith(".done") and name[:-5].isdigit():
-            out.append(int(name[:-5]))
-    return sorted(out)
+        if f.endswith(".json"):
+            out.extend(json.loads(fs.read_text(spark, f)))
+    return sorted(set(out))
 
 
 def append_batches(df: DataFrame, path: str, batch_column: str = "batch_no") -> list[int]:
@@ -56,7 +57,7 @@ def append_batches(df: DataFrame, path: str, batch_column: str = "batch_no") ->
     Stored batches are never rewritten: rows of already committed batches are filtered out
     before the write, and only the new batches' folders are written (dynamic partition
     overwrite, so a batch left half-written by a failed run is replaced, not doubled).
-    Each batch is committed by a marker file, in ascending batch order.
+    The new batches are committed together by one manifest file written after the data.
     """
     spark = df.sparkSession
     done = stored_batches(spark, path)
@@ -67,8 +68,8 @@ def append_batches(df: DataFrame, path: str, batch_column: str = "batch_no") ->
     (fresh.repartition(batch_column).write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic")
           .partitionBy(batch_column).parquet(path))
-    for b in new_batches:
-        fs.write_text(spark, f"{path}/_batches/{b}.done", "")
+    fs.write_text(spark, f"{path}/_batches/{new_batches[0]:09d}-{new_batches[-1]:09d}.json",
+                  json.dumps(new_batches))
     return new_batches
 
 
