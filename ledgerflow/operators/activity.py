@@ -134,21 +134,24 @@ def _signed(clean_tx: DataFrame) -> DataFrame:
 def account_running_balance(clean_tx: DataFrame) -> DataFrame:
     """Each transaction with its account's cumulative signed amount up to and including it.
 
-    A prefix sum in two levels: per (account, day) totals give each day's carry-in through a
-    window over at most one row per active day, and the running sum inside a day is a window
-    partitioned by (account, day). The hottest account is thus spread over its active days.
+    A prefix sum in two levels: rows are windowed per (account, day), which yields both the
+    running sum inside the day and the day's total; the day totals (one row per active day)
+    then give each day's carry-in through a window over days. The hottest account is thus
+    spread over its active days, and both branches share one shuffle of the ledger.
     """
     rows = _signed(clean_tx)
-    day_totals = rows.groupBy("account_id", "day").agg(F.sum("signed_amount").alias("day_total"))
+    per_day = Window.partitionBy("account_id", "day")
+    within = per_day.orderBy(
+        F.col("transaction_date").asc(), F.col("transaction_id").asc_nulls_last()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (rows.withColumn("in_day", F.sum("signed_amount").over(within))
+              .withColumn("day_total", F.sum("signed_amount").over(per_day)))
+    day_totals = ranked.select("account_id", "day", "day_total").dropDuplicates(["account_id", "day"])
     before = Window.partitionBy("account_id").orderBy("day").rowsBetween(
         Window.unboundedPreceding, -1)
     carry = day_totals.select("account_id", "day",
                               F.coalesce(F.sum("day_total").over(before), F.lit(0.0))
                               .alias("carry_in"))
-    within = Window.partitionBy("account_id", "day").orderBy(
-        F.col("transaction_date").asc(), F.col("transaction_id").asc_nulls_last()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = rows.withColumn("in_day", F.sum("signed_amount").over(within))
     return (ranked.join(carry, ["account_id", "day"])
             .select("transaction_id", "account_id", "transaction_date", "signed_amount",
                     (F.col("carry_in") + F.col("in_day")).alias("running_net")))
