@@ -121,3 +121,18 @@ def rejected_survivors(raw_customers: DataFrame, raw_accounts: DataFrame,
     return (rejects(c, "customers", "customer_id", c_reason)
             .unionByName(rejects(a, "accounts", "account_id", a_reason))
             .unionByName(rejects(t, "transactions", "transaction_id", t_reason)))
+
+
+def clean_customers_where(raw: DataFrame, condition) -> DataFrame:
+    """Clean customers whose survivor satisfies ``condition``, deduplicating only the keys
+    that can qualify.
+
+    ``condition`` may only use columns cleaning leaves unchanged (not ``email``). A survivor
+    is one of its key's raw rows, so only keys with some raw row meeting the condition can
+    qualify: those keys are found by a scan with the condition pushed to Parquet, and only
+    their rows are deduplicated. A lookup thus shuffles a handful of rows, not the feed.
+    """
+    rows = raw.select(*S.CUSTOMER_COLUMNS)
+    keys = rows.filter(condition).select(F.col("customer_id").alias("_key")).distinct()
+    candidates = rows.join(keys, rows["customer_id"].eqNullSafe(keys["_key"]), "left_semi")
+    return clean_customers(candidates).filter(condition)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import cleaning, marts
 from ledgerflow.sources import tables
@@ -55,7 +56,8 @@ def daily_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     # The first name is compared with its precomposed e-diaeresis (U+00EB).
-    return marts.customers_named(clean_customers(spark, data_dir), "Zoë")
+    return cleaning.clean_customers_where(tables.bank_customers(spark, data_dir),
+                                          F.col("first_name") == F.lit("Zoë"))
 
 
 # Reference SQL (DuckDB dialect) stating what each query returns, over the raw tables
