@@ -69,26 +69,33 @@ class FirstArrivalStream:
     over the emitted rows.
 
     Tables under ``root``: ``emitted`` (append-only, one version per micro-batch holding
-    the ids first seen in it), ``seen`` (every emitted id) and ``account_flow``.
-    The seen-id table is the dedup state; it must cover all history because a re-send may
-    come weeks later.
+    the ids first seen in it) and ``account_flow`` (one row per account). The emitted
+    versions are the dedup state: a batch anti-joins its candidates against the ids of all
+    earlier committed versions, which are only ever appended, never rewritten. The state
+    must cover all history because a re-send may come weeks later.
     """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
+    def _emitted_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        done = [c["version"] for c in versions.commits(spark, f"{self.root}/emitted")
+                if c["version"] < batch_id]
+        if not done:
+            return None
+        paths = [f"{self.root}/emitted/{versions.VERSION_PREFIX}{v}" for v in done]
+        return spark.read.schema(BRONZE_TRANSACTION_SCHEMA).parquet(*paths)
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.filter(F.col("transaction_id").isNotNull())
         best = first_arrival(rows, "transaction_id", arrival_order(DEDUP_TIES))
-        seen = _previous(spark, f"{self.root}/seen", batch_id)
-        new = best if seen is None else best.join(seen, "transaction_id", "left_anti")
+        seen = self._emitted_before(spark, batch_id)
+        new = (best if seen is None
+               else best.join(seen.select("transaction_id"), "transaction_id", "left_anti"))
         versions.write_version(new.select(*S.TRANSACTION_COLUMNS), f"{self.root}/emitted",
                                "APPEND", version=batch_id)
         emitted = versions.read_version(spark, f"{self.root}/emitted", batch_id)
-        ids = emitted.select("transaction_id")
-        all_seen = ids if seen is None else seen.unionByName(ids)
-        versions.write_version(all_seen, f"{self.root}/seen", "WRITE", version=batch_id)
         flow = _account_flow(emitted)
         previous_flow = _previous(spark, f"{self.root}/account_flow", batch_id)
         if previous_flow is not None:
@@ -102,10 +109,10 @@ class FirstArrivalStream:
         _run(spark, source, checkpoint, self.handle, max_files_per_trigger)
 
     def emitted(self, spark: SparkSession) -> DataFrame:
-        done = [c["version"] for c in versions.commits(spark, f"{self.root}/emitted")]
-        paths = [f"{self.root}/emitted/{versions.VERSION_PREFIX}{v}" for v in done]
-        return spark.read.schema(
-            T.StructType([f for f in BRONZE_TRANSACTION_SCHEMA.fields])).parquet(*paths)
+        out = self._emitted_before(spark, 1 << 62)
+        if out is None:
+            return spark.createDataFrame([], BRONZE_TRANSACTION_SCHEMA)
+        return out
 
     def account_flow(self, spark: SparkSession) -> DataFrame:
         flow = versions.read_version(spark, f"{self.root}/account_flow")
