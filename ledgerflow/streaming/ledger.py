@@ -185,13 +185,20 @@ class DailyMovementStream:
 
 class SilverStream:
     """Streaming silver: invalid rows go to quarantine with a reason; valid rows upsert
-    into silver, a newer arrival replacing an older one under the survivor rule."""
+    into silver, a newer arrival replacing an older one under the survivor rule.
+
+    Silver is merge-on-read: each micro-batch appends only its own valid rows, reduced to
+    one per id, as version ``batch_id`` of ``silver_log``; readers take the survivor per id
+    across the base and the log. A micro-batch therefore writes in proportion to its own
+    size, never the whole table. ``compact`` folds the log into a new base version. The
+    survivor rule is associative, so the result does not depend on batch boundaries, and
+    an invalid later row never removes an earlier valid one because it is never appended.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         amt = F.col("amount")
         reason = (F.when(F.col("transaction_id").isNull(), F.lit("missing_id"))
                    .when(amt.isNull(), F.lit("missing_amount"))
@@ -201,26 +208,38 @@ class SilverStream:
         versions.write_version(tagged.filter(F.col("reject_reason").isNotNull()),
                                f"{self.root}/quarantine", "APPEND", version=batch_id)
         valid = tagged.filter(F.col("reject_reason").isNull()).select(*S.TRANSACTION_COLUMNS)
-        previous = _previous(spark, f"{self.root}/silver", batch_id)
         winners = keep_survivor(valid, "transaction_id", S.TRANSACTION_SURVIVOR_ORDER)
-        if previous is None:
-            silver = winners
-        else:
-            # Only ids present in this batch are re-decided; all other silver rows are copied.
-            ids = valid.select("transaction_id")
-            touched = previous.join(ids, "transaction_id", "left_semi")
-            kept = previous.join(ids, "transaction_id", "left_anti")
-            winners = keep_survivor(winners.unionByName(touched), "transaction_id",
-                                    S.TRANSACTION_SURVIVOR_ORDER)
-            silver = kept.unionByName(winners)
-        versions.write_version(silver, f"{self.root}/silver", "MERGE", version=batch_id)
+        versions.write_version(winners, f"{self.root}/silver_log", "APPEND", version=batch_id)
 
     def run(self, spark: SparkSession, source: str, checkpoint: str,
             max_files_per_trigger: int | None = None) -> None:
         _run(spark, source, checkpoint, self.handle, max_files_per_trigger)
 
+    def _parts(self, spark: SparkSession) -> tuple[DataFrame | None, list[str]]:
+        base_info = versions.commits(spark, f"{self.root}/silver_base")
+        covered = base_info[-1].get("covers_batch", -1) if base_info else -1
+        base = versions.read_version(spark, f"{self.root}/silver_base") if base_info else None
+        log = [f"{self.root}/silver_log/{versions.VERSION_PREFIX}{c['version']}"
+               for c in versions.commits(spark, f"{self.root}/silver_log")
+               if c["version"] > covered]
+        return base, log
+
     def silver(self, spark: SparkSession) -> DataFrame:
-        return versions.read_version(spark, f"{self.root}/silver")
+        base, log = self._parts(spark)
+        parts = [base] if base is not None else []
+        if log:
+            parts.append(spark.read.schema(BRONZE_TRANSACTION_SCHEMA).parquet(*log))
+        if not parts:
+            return spark.createDataFrame([], BRONZE_TRANSACTION_SCHEMA)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return keep_survivor(rows, "transaction_id", S.TRANSACTION_SURVIVOR_ORDER)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Write the current silver rows as a new base covering every committed batch."""
+        done = [c["version"] for c in versions.commits(spark, f"{self.root}/silver_log")]
+        if done:
+            versions.write_version(self.silver(spark), f"{self.root}/silver_base", "COMPACT",
+                                   extra={"covers_batch": max(done)})
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         done = [c["version"] for c in versions.commits(spark, f"{self.root}/quarantine")]
