@@ -76,24 +76,40 @@ def generate_transactions(account_ids: DataFrame, per_account: int = 20, seed: i
     )
 
 
-def generate_customers(ids: DataFrame, seed: int = 42,
+def customer_ids(spark, n: int, seed: int = 42) -> DataFrame:
+    """``n`` UUID-shaped customer ids, generated on the executors from ``spark.range``."""
+    return spark.range(n).select(_uuid(seed, "customer_id", F.col("id")).alias("customer_id"))
+
+
+# Name parts for synthetic customers, in alphabetical order.
+FIRST_NAMES = ["Ana", "Ben", "Chloé", "Dara", "Emil", "Farah", "Goran", "Hana", "Ivo", "Jun"]
+LAST_NAMES = ["Alder", "Brook", "Castell", "Dunmore", "Ellery", "Fairweather", "Garrow", "Hale"]
+STREETS = ["Birch Rd", "Elm St", "Harbour Way", "Mill Lane", "Station Rd"]
+
+
+def generate_customers(keys: DataFrame, seed: int = 42,
                        anchor: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
-    """Customers for the ``id`` column of ``ids`` (e.g. ``spark.range(n)``): UUID key,
-    name, email, one-line address and a creation date within two years of ``anchor``."""
-    k = F.col("id")
-    first = F.array(*[F.lit(x) for x in ("Ana", "Ben", "Chloé", "Dara", "Emil", "Farah",
-                                          "Goran", "Hana", "Ivo", "Jun")])
-    last = F.array(*[F.lit(x) for x in ("Alder", "Brook", "Castell", "Dunmore", "Ellery",
-                                         "Fairweather", "Garrow", "Hale")])
-    fn = F.element_at(first, _uniform_int(seed, "first", 1, 10, k).cast("int"))
-    ln = F.element_at(last, _uniform_int(seed, "last", 1, 8, k).cast("int"))
-    return ids.select(
-        _uuid(seed, "customer_id", k).alias("customer_id"), fn.alias("first_name"),
-        ln.alias("last_name"),
-        F.lower(F.concat_ws("", fn, F.lit("."), ln, k.cast("string"), F.lit("@example.com")))
-        .alias("email"),
-        F.concat_ws(", ", F.concat(_uniform_int(seed, "house", 1, 9999, k).cast("string"),
-                                   F.lit(" Main St")), F.lit("Springfield")).alias("address"),
+    """A synthetic customer for each ``customer_id`` in ``keys``: name, email, one-line
+    address and a creation date within the two years ending at ``anchor``.
+
+    Keys are kept as given, so generated accounts and ledgers still link to them; every
+    other value is a hash of (seed, key, field), never derived from real personal data.
+    """
+    k = F.col("customer_id")
+    first = F.array(*[F.lit(x) for x in FIRST_NAMES])
+    last = F.array(*[F.lit(x) for x in LAST_NAMES])
+    streets = F.array(*[F.lit(x) for x in STREETS])
+    fn = F.element_at(first, _uniform_int(seed, "first", 1, len(FIRST_NAMES), k).cast("int"))
+    ln = F.element_at(last, _uniform_int(seed, "last", 1, len(LAST_NAMES), k).cast("int"))
+    number = _uniform_int(seed, "mailbox", 1, 9999, k).cast("string")
+    return keys.select(
+        k, fn.alias("first_name"), ln.alias("last_name"),
+        F.lower(F.concat(fn, F.lit("."), ln, number, F.lit("@example.com"))).alias("email"),
+        F.concat_ws(", ",
+                    F.concat_ws(" ", _uniform_int(seed, "house", 1, 999, k).cast("string"),
+                                F.element_at(streets, _uniform_int(seed, "street", 1,
+                                                                   len(STREETS), k).cast("int"))),
+                    F.lit("Springfield")).alias("address"),
         F.date_sub(F.lit(anchor), _uniform_int(seed, "created", 0, 729, k).cast("int"))
         .alias("created_at"),
     )

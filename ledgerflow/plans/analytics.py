@@ -62,6 +62,22 @@ GENERATED_TRANSACTION_SCHEMA = T.StructType([
     T.StructField("transaction_date", T.TimestampType())])
 
 
+GENERATED_CUSTOMER_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.StringType()), T.StructField("first_name", T.StringType()),
+    T.StructField("last_name", T.StringType()), T.StructField("email", T.StringType()),
+    T.StructField("address", T.StringType()), T.StructField("created_at", T.DateType())])
+
+
+def generate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A synthetic, privacy-safe customer for every customer id in the customer feed, as
+    landing CSV: keys kept, names, emails, addresses and dates generated from a seed."""
+    ids = (tables.bank_customers(spark, data_dir).select("customer_id")
+           .filter(F.col("customer_id").isNotNull()).distinct())
+    out = synthetic.generate_customers(ids, seed=42, anchor=dt.date(2025, 12, 31))
+    path = f"{fresh_work_dir(spark, 'generate_customers')}/landing/customers"
+    return _write_landing_csv(out, path, GENERATED_CUSTOMER_SCHEMA)
+
+
 def generate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic accounts for every customer id in the customer feed, as landing CSV."""
     ids = (tables.bank_customers(spark, data_dir).select("customer_id")

@@ -206,3 +206,17 @@ def test_segments_cover_customers(spark):
     c = gold.customer_360(spark, d).filter(F.col("customer_id").isNotNull())
     assert seg.count() == c.count()
     assert seg.select("segment").distinct().count() <= 4
+
+
+def test_generate_customers_keeps_keys(spark):
+    d = sf_dir()
+    out = an.generate_customers(spark, d)
+    raw = (spark.read.parquet(f"{d}/bank_customers.parquet")
+           .filter(F.col("customer_id").isNotNull()).select("customer_id").distinct())
+    assert out.count() == raw.count()
+    assert out.join(raw, "customer_id", "left_anti").count() == 0
+    assert out.filter(~F.col("email").contains("@")).count() == 0
+    ids = synthetic.customer_ids(spark, 50)
+    a = sorted(map(tuple, synthetic.generate_customers(ids.repartition(1)).collect()))
+    b = sorted(map(tuple, synthetic.generate_customers(ids.repartition(5)).collect()))
+    assert a == b and len({r[0] for r in a}) == 50
