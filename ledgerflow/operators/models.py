@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import direction
-from ledgerflow.functions.time import instant
+from ledgerflow.functions.time import instant, utc_day
 
 
 def dormancy_features(clean_accounts: DataFrame, clean_tx: DataFrame,
                       feature_end: dt.datetime) -> DataFrame:
     """Per account, activity features from transactions dated before ``feature_end`` only."""
     end = instant(feature_end)
-    days_before = F.datediff(F.to_date(end), F.to_date(F.col("transaction_date")))
+    days_before = F.datediff(utc_day(end), utc_day(F.col("transaction_date")))
     hist = clean_tx.filter(F.col("account_id").isNotNull() & (F.col("transaction_date") < end))
     d = direction(F.col("transaction_type"))
     per = (hist.groupBy("account_id")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas as S
-from ledgerflow.plans.jobs import write_counted
 from ledgerflow.sources import fs, landing
+from ledgerflow.sources.versions import write_counted
 
 
 def ingest_table(spark: SparkSession, source: str, entity: str, table_path: str) -> int:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.sources import fs
@@ -76,6 +76,16 @@ def write_version(df: DataFrame, path: str, operation: str = "WRITE",
     return version
 
 
+def write_counted(df: DataFrame, path: str, operation: str = "WRITE") -> tuple[int, int]:
+    """Write ``df`` as a new version and return (version, rows written).
+
+    The row count is observed while the write runs, so the plan executes once.
+    """
+    obs = Observation("rows_written")
+    v = write_version(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, operation)
+    return v, int(obs.get["rows"])
+
+
 def read_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """Rows of ``version``, or of the newest committed version when it is None."""
     done = {c["version"] for c in commits(spark, path)}
