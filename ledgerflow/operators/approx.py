@@ -56,30 +56,44 @@ def _misra_gries(counts: dict, k: int) -> dict:
     return {key: c - cut for key, c in counts.items() if c > cut}
 
 
-def heavy_hitters(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Misra-Gries summary of ``column``: at most k candidates with lower-bound counts.
-
-    Every estimate is at most the true count and at least the true count minus n/(k+1).
-    Each partition summarises its rows in Arrow batches; summaries (k rows each) are then
-    summed by key and shrunk once more, which keeps the same bound (mergeable summaries).
-    """
+def _summaries(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Per-partition Misra-Gries summaries (at most k rows each) plus, under a NULL key, the
+    partition's row count, so the total comes from the same single pass."""
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict = {}
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             for key, c in pdf[column].value_counts(dropna=True).items():
                 counts[key] = counts.get(key, 0) + int(c)
             counts = _misra_gries(counts, k)
-        yield pd.DataFrame({column: list(counts.keys()), "c": list(counts.values())},
+        keys = list(counts.keys()) + [None]
+        yield pd.DataFrame({column: keys, "c": list(counts.values()) + [rows]},
                            columns=[column, "c"])
 
-    schema = f"{column} string, c long"
-    partial = df.select(column).filter(F.col(column).isNotNull()).mapInPandas(summarise, schema)
-    summed = partial.groupBy(column).agg(F.sum("c").alias("c"))
-    top = summed.orderBy(F.col("c").desc()).limit(k + 1).agg(
+    return (df.select(column).filter(F.col(column).isNotNull())
+            .mapInPandas(summarise, f"{column} string, c long"))
+
+
+def heavy_hitters(df: DataFrame, column: str, k: int) -> tuple[DataFrame, int]:
+    """Misra-Gries summary of ``column``: at most k candidates with lower-bound counts, and
+    the number of non-NULL rows.
+
+    Every estimate is at most the true count and at least the true count minus n/(k+1).
+    Each partition summarises its rows in Arrow batches; summaries are summed by key and
+    shrunk once more, which keeps the same bound (mergeable summaries). The data is read
+    once; only the summaries are kept, spilling to disk if needed.
+    """
+    from pyspark import StorageLevel
+
+    summed = (_summaries(df, column, k).groupBy(column).agg(F.sum("c").alias("c"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    n = summed.filter(F.col(column).isNull()).agg(F.sum("c")).collect()[0][0] or 0
+    keyed = summed.filter(F.col(column).isNotNull())
+    top = keyed.orderBy(F.col("c").desc()).limit(k + 1).agg(
         F.count(F.lit(1)).alias("m"), F.min("c").alias("cut")).collect()[0]
     cut = top["cut"] if top["m"] > k else 0
-    return (summed.select(column, (F.col("c") - F.lit(cut)).alias("est"))
-            .filter(F.col("est") > 0))
+    return keyed.select(column, (F.col("c") - F.lit(cut)).alias("est")).filter(F.col("est") > 0), n
 
 
 def heavy_accounts(clean_tx: DataFrame, report_share: float = 0.01,
@@ -88,13 +102,11 @@ def heavy_accounts(clean_tx: DataFrame, report_share: float = 0.01,
     counts. With k counters the estimate is at most n/(k+1) low; k is chosen so that
     n/(k+1) is half the gap between the two shares, and the reporting threshold sits in the
     middle, so every heavy account is reported and none below ``floor_share``."""
-    rows = clean_tx.filter(F.col("account_id").isNotNull())
-    n = rows.count()
     gap = report_share - floor_share
     k = int(2 / gap)
+    candidates, n = heavy_hitters(clean_tx, "account_id", k)
     threshold = n * (floor_share + gap / 2)
-    return (heavy_hitters(rows, "account_id", k)
-            .filter(F.col("est") >= F.lit(threshold))
+    return (candidates.filter(F.col("est") >= F.lit(threshold))
             .select("account_id", F.col("est").cast("long").alias("est_entries")))
 
 

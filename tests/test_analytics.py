@@ -77,8 +77,9 @@ def test_misra_gries_on_small_rows(spark):
     # made-up keys for the test: one hot key, a few warm keys, many singletons
     keys = ["hot"] * 500 + ["warm1"] * 60 + ["warm2"] * 40 + [f"k{i}" for i in range(400)]
     df = spark.createDataFrame([(k,) for k in keys], "account_id string").repartition(7)
-    est = {r["account_id"]: r["est"] for r in approx.heavy_hitters(df, "account_id", 9).collect()}
-    n = len(keys)
+    hh, n = approx.heavy_hitters(df, "account_id", 9)
+    est = {r["account_id"]: r["est"] for r in hh.collect()}
+    assert n == len(keys)
     truth = Counter(keys)
     assert "hot" in est
     for k, e in est.items():
