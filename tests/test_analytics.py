@@ -221,3 +221,16 @@ def test_generate_customers_keeps_keys(spark):
     a = sorted(map(tuple, synthetic.generate_customers(ids.repartition(1)).collect()))
     b = sorted(map(tuple, synthetic.generate_customers(ids.repartition(5)).collect()))
     assert a == b and len({r[0] for r in a}) == 50
+
+
+def test_households_long_chain_settles(spark):
+    # made-up customers c000..c199 chained pairwise through shared emails, ids reversed
+    n = 200
+    rows = []
+    for i in range(n):
+        links = [f"m{i}@x"] if i == 0 else [f"m{i - 1}@x", f"m{i}@x"]
+        for e in links:
+            rows.append((f"c{n - 1 - i:03d}", e, None))
+    df = spark.createDataFrame(rows, "customer_id string, email string, address string")
+    out = households.connected_components(df, max_rounds=40).collect()
+    assert {r[1] for r in out} == {"c000"} and {r[2] for r in out} == {n}
