@@ -10,14 +10,24 @@ from ledgerflow.sources import landing
 
 def ingest_landing_stream(spark: SparkSession, landing_glob: str, entity: str,
                           table_path: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> None:
+                          max_files_per_trigger: int | None = None,
+                          listing_parallel_threshold: int | None = None) -> None:
     """Append rows of newly arrived landing CSV files to a bronze Parquet table.
 
     Progress lives in ``checkpoint``; the Parquet sink keeps its own commit log, so a batch
     read of ``table_path`` sees only committed micro-batches and a restart after a stop or
     a crash neither skips nor repeats a file. ``ingestion_timestamp`` is the micro-batch
     time, equal for all rows of a file.
+
+    Each trigger lists the landing folders. Spark lists more than 32 folders with a
+    distributed job, which suits object stores with many folders; on a file system where
+    listing is cheap, ``listing_parallel_threshold`` raises that limit for this job only
+    (it runs in its own session, so the caller's settings are untouched).
     """
+    if listing_parallel_threshold is not None:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold",
+                       str(listing_parallel_threshold))
     reader = (spark.readStream.schema(S.LANDING_SCHEMAS[entity])
               .options(**landing.CSV_OPTIONS)
               .option("nullValue", landing.READ_NULL_MARKER).option("emptyValue", ""))
