@@ -191,11 +191,12 @@ def test_landing_round_trip_keeps_text(spark):
     rows = [("00795", "Zoë", "O'Neil", "", 'Flat 2, "Rose" House\nLeeds', "2024-02-30",
              "landing/customers/2024-01-01/a.csv"),
             ("c2", None, " trailing ", "\tx@y", "Ünïcødé, 東京", None,
-             "landing/customers/2024-01-02/b.csv")]
+             "landing/customers/2024-01-02/b.csv"),
+            ("c3", "No", "File", "n@f", "", "2024-01-01", None)]
     df = spark.createDataFrame(rows, "customer_id string, first_name string, last_name string, "
                                      "email string, address string, created_at string, "
                                      "source_file string")
-    assert landing.write_landing_files(df, root) == 2
+    assert landing.write_landing_files(df, root) == 3
     back = landing.read_landing(spark, root, S.CUSTOMER_LANDING_SCHEMA)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(
         [r[:6] for r in rows], key=repr)
