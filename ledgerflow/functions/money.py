@@ -23,3 +23,22 @@ def is_finite(x: Column) -> Column:
 def is_positive_amount(amount: Column) -> Column:
     """NULL, NaN, infinite, zero and negative amounts are not valid ledger amounts."""
     return F.coalesce(amount.isNotNull() & is_finite(amount) & (amount > 0), F.lit(False))
+
+
+# Exact type for summing money: 38 digits, 6 after the point.
+MONEY = "decimal(38,6)"
+
+
+def money_sum(x: Column, scale: int = 6) -> Column:
+    """Sum money exactly and return a DOUBLE.
+
+    Values are summed as ``decimal(38, scale)``, so totals carry no floating-point drift and
+    do not depend on row order or partitioning; ``scale`` (6 by default) must cover the
+    input's decimals, since finer fractions are rounded before summing.
+    """
+    return F.sum(x.cast(f"decimal(38,{scale})")).cast("double")
+
+
+def money_sum_over(x: Column, window, scale: int = 6) -> Column:
+    """``money_sum`` as a window aggregate."""
+    return F.sum(x.cast(f"decimal(38,{scale})")).over(window).cast("double")

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.money import MONEY, money_sum, money_sum_over
 from ledgerflow.functions.text import direction, direction_or_other, signed_amount
 from ledgerflow.functions.time import (
     date_key, instant, iso_day_of_week, strict_iso_date, utc_day, utc_month_text,
@@ -31,8 +32,10 @@ def account_flows(clean_tx: DataFrame) -> DataFrame:
     """Per account: entries, credit and debit totals, signed net flow and latest date."""
     return (clean_tx.groupBy("account_id")
             .agg(F.count(F.lit(1)).alias("entries"),
-                 F.sum(_credit()).alias("credits"),
-                 F.sum(_debit()).alias("debits"),
+                 money_sum(_credit()).alias("credits"),
+                 money_sum(_debit()).alias("debits"),
+                 money_sum(signed_amount(F.col("amount"), F.col("transaction_type"), F.lit(0.0)))
+                 .alias("net_flow"),
                  F.max("transaction_date").alias("last_transaction_date")))
 
 
@@ -43,8 +46,8 @@ def account_activity_summary(clean_tx: DataFrame) -> DataFrame:
             .agg(F.min("transaction_date").alias("first_transaction"),
                  F.max("transaction_date").alias("last_transaction"),
                  F.count(F.lit(1)).alias("entries"),
-                 F.sum(_credit()).alias("credit_total"),
-                 F.sum(_debit()).alias("debit_total"),
+                 money_sum(_credit()).alias("credit_total"),
+                 money_sum(_debit()).alias("debit_total"),
                  F.count(F.when(d.isNull(), F.lit(1))).alias("other_entries"),
                  F.countDistinct(utc_day(F.col("transaction_date"))).alias("active_days")))
 
@@ -53,7 +56,7 @@ def balance_flow_reconciliation(clean_accounts: DataFrame, clean_tx: DataFrame)
     flows = account_flows(clean_tx.filter(F.col("account_id").isNotNull()))
     a = clean_accounts.filter(F.col("account_id").isNotNull()).select("account_id", "current_balance")
     j = a.join(flows, "account_id", "left")
-    net = F.coalesce(F.col("credits") - F.col("debits"), F.lit(0.0))
+    net = F.coalesce(F.col("net_flow"), F.lit(0.0))
     return j.select("account_id", "current_balance", net.alias("net_flow"),
                     F.coalesce(F.col("entries"), F.lit(0)).cast("long").alias("entries"),
                     (F.col("current_balance") - net).alias("difference"))
@@ -98,7 +101,7 @@ def dim_date(clean_tx: DataFrame) -> DataFrame:
 def daily_net_flow_filled(clean_tx: DataFrame) -> DataFrame:
     dated = clean_tx.filter(F.col("transaction_date").isNotNull())
     per_day = (dated.groupBy(utc_day(F.col("transaction_date")).alias("day"))
-               .agg(F.sum(_credit()).alias("credits"), F.sum(_debit()).alias("debits"),
+               .agg(money_sum(_credit()).alias("credits"), money_sum(_debit()).alias("debits"),
                     F.count(F.lit(1)).alias("entries")))
     j = calendar(dated).join(per_day, "day", "left")
     c = F.coalesce(F.col("credits"), F.lit(0.0))
@@ -112,7 +115,7 @@ def hourly_windows(clean_tx: DataFrame) -> DataFrame:
     w = F.window(F.col("transaction_date"), "1 hour")
     return (clean_tx.filter(F.col("transaction_date").isNotNull())
             .groupBy(w.alias("w"), direction_or_other(F.col("transaction_type")).alias("direction"))
-            .agg(F.count(F.lit(1)).alias("entries"), F.sum("amount").alias("total_amount"))
+            .agg(F.count(F.lit(1)).alias("entries"), money_sum(F.col("amount")).alias("total_amount"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "direction", "entries", "total_amount"))
 
@@ -144,26 +147,30 @@ def account_running_balance(clean_tx: DataFrame) -> DataFrame:
     within = per_day.orderBy(
         F.col("transaction_date").asc(), F.col("transaction_id").asc_nulls_last()
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (rows.withColumn("in_day", F.sum("signed_amount").over(within))
-              .withColumn("day_total", F.sum("signed_amount").over(per_day)))
+    # Sums stay exact decimals until the end, so the two levels add up to the same total a
+    # single running sum would give.
+    exact = F.col("signed_amount").cast(MONEY)
+    ranked = (rows.withColumn("in_day", F.sum(exact).over(within))
+              .withColumn("day_total", F.sum(exact).over(per_day)))
     day_totals = ranked.select("account_id", "day", "day_total").dropDuplicates(["account_id", "day"])
     before = Window.partitionBy("account_id").orderBy("day").rowsBetween(
         Window.unboundedPreceding, -1)
     carry = day_totals.select("account_id", "day",
-                              F.coalesce(F.sum("day_total").over(before), F.lit(0.0))
-                              .alias("carry_in"))
+                              F.coalesce(F.sum("day_total").over(before),
+                                         F.lit(0).cast(MONEY)).alias("carry_in"))
     return (ranked.join(carry, ["account_id", "day"])
             .select("transaction_id", "account_id", "transaction_date", "signed_amount",
-                    (F.col("carry_in") + F.col("in_day")).alias("running_net")))
+                    (F.col("carry_in") + F.col("in_day")).cast(MONEY).cast("double")
+                    .alias("running_net")))
 
 
 def rolling_7day_account_flow(clean_tx: DataFrame) -> DataFrame:
     days = (_signed(clean_tx).groupBy("account_id", "day")
-            .agg(F.sum("signed_amount").alias("day_net"), F.count(F.lit(1)).alias("entries")))
+            .agg(money_sum(F.col("signed_amount")).alias("day_net"), F.count(F.lit(1)).alias("entries")))
     w = (Window.partitionBy("account_id").orderBy(F.unix_date(F.col("day")))
          .rangeBetween(-6, 0))
     return days.select("account_id", "day", "day_net",
-                       F.sum("day_net").over(w).alias("rolling_7d_net"),
+                       money_sum_over(F.col("day_net"), w).alias("rolling_7d_net"),
                        F.sum("entries").over(w).cast("long").alias("entries_7d"))
 
 
@@ -177,13 +184,13 @@ def customer_monthly_cashflow(clean_accounts: DataFrame, clean_tx: DataFrame) ->
     per_account = (clean_tx.filter(F.col("account_id").isNotNull()
                                    & F.col("transaction_date").isNotNull() & d.isNotNull())
                    .groupBy("account_id", utc_month_text(F.col("transaction_date")).alias("month"))
-                   .agg(F.sum(_credit()).alias("credits"), F.sum(_debit()).alias("debits"),
+                   .agg(money_sum(_credit()).alias("credits"), money_sum(_debit()).alias("debits"),
                         F.count(F.lit(1)).alias("entries")))
     owners = clean_accounts.filter(F.col("account_id").isNotNull()
                                    & F.col("customer_id").isNotNull()).select("account_id", "customer_id")
     return (per_account.join(owners, "account_id")
             .groupBy("customer_id", "month")
-            .agg(F.sum("credits").alias("credits"), F.sum("debits").alias("debits"),
+            .agg(money_sum(F.col("credits")).alias("credits"), money_sum(F.col("debits")).alias("debits"),
                  F.sum("entries").cast("long").alias("entries"))
             .select("customer_id", "month", "credits", "debits",
                     (F.col("credits") - F.col("debits")).alias("net_flow"), "entries"))
@@ -202,7 +209,7 @@ def monthly_top_customers(cashflow: DataFrame, k: int = 3) -> DataFrame:
 
 def top_accounts_by_volume(clean_tx: DataFrame, k: int = 10) -> DataFrame:
     per = (clean_tx.filter(F.col("account_id").isNotNull()).groupBy("account_id")
-           .agg(F.count(F.lit(1)).alias("entries"), F.sum("amount").alias("total_amount")))
+           .agg(F.count(F.lit(1)).alias("entries"), money_sum(F.col("amount")).alias("total_amount")))
     order = [F.col("entries").desc(), F.col("account_id").asc()]
     top = per.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -215,8 +222,8 @@ def customer_activity_360(c360: DataFrame, clean_accounts: DataFrame,
     owners = clean_accounts.filter(F.col("customer_id").isNotNull()).select("account_id", "customer_id")
     per_customer = (flows.join(owners, "account_id").groupBy("customer_id")
                     .agg(F.sum("entries").alias("transaction_count"),
-                         F.sum("credits").alias("credit_total"),
-                         F.sum("debits").alias("debit_total"),
+                         money_sum(F.col("credits")).alias("credit_total"),
+                         money_sum(F.col("debits")).alias("debit_total"),
                          F.max("last_transaction_date").alias("last_transaction_date")))
     j = c360.select("customer_id", "total_balance", "number_of_accounts").join(
         per_customer, "customer_id", "left")
@@ -234,14 +241,14 @@ def customer_cohorts(c360: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.count(F.when(F.col("number_of_accounts") > 0, F.lit(1))).alias("customers_with_accounts"),
                  F.sum("number_of_accounts").cast("long").alias("accounts"),
-                 F.sum("total_balance").alias("total_balance")))
+                 money_sum(F.col("total_balance")).alias("total_balance")))
 
 
 def account_type_summary(clean_accounts: DataFrame) -> DataFrame:
     return (clean_accounts.groupBy("account_type")
             .agg(F.count(F.lit(1)).alias("accounts"),
                  F.countDistinct("customer_id").alias("customers"),
-                 F.sum("current_balance").alias("total_balance"),
+                 money_sum(F.col("current_balance")).alias("total_balance"),
                  F.max("current_balance").alias("max_balance"))
             .select("account_type", "accounts", "customers", "total_balance",
                     (F.col("total_balance") / F.col("accounts")).alias("avg_balance"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas as S
+from ledgerflow.functions.money import money_sum
 from ledgerflow.functions.time import utc_day_text
 
 
@@ -16,7 +17,7 @@ def account_totals(clean_accounts: DataFrame) -> DataFrame:
     costs one partial row per input partition.
     """
     return (clean_accounts.groupBy("customer_id")
-            .agg(F.sum("current_balance").alias("total_balance"),
+            .agg(money_sum(F.col("current_balance")).alias("total_balance"),
                  F.count("account_id").alias("number_of_accounts")))
 
 
@@ -40,7 +41,7 @@ def daily_movements(clean_transactions: DataFrame, ordered: bool = True) -> Data
     out = (clean_transactions
            .groupBy(utc_day_text(F.col("transaction_date")).alias("movement_date"),
                     "transaction_type")
-           .agg(F.sum("amount").alias("daily_total_amount"),
+           .agg(money_sum(F.col("amount")).alias("daily_total_amount"),
                 F.count("transaction_id").alias("transaction_count")))
     return out.orderBy("movement_date") if ordered else out
 

@@ -135,7 +135,7 @@ SELECT c.customer_id, c.first_name, c.last_name, c.email, c.address, c.created_a
        coalesce(t.total_balance, 0.0) AS total_balance,
        coalesce(t.number_of_accounts, 0)::BIGINT AS number_of_accounts
 FROM {customers} c
-LEFT JOIN (SELECT customer_id, sum(current_balance) AS total_balance,
+LEFT JOIN (SELECT customer_id, CAST(sum(CAST(current_balance AS DECIMAL(38,6))) AS DOUBLE) AS total_balance,
                   count(account_id) AS number_of_accounts
            FROM {accounts} GROUP BY customer_id) t ON c.customer_id = t.customer_id
 """
@@ -144,7 +144,7 @@ LEFT JOIN (SELECT customer_id, sum(current_balance) AS total_balance,
 def daily_movements_sql(transactions: str) -> str:
     return f"""
 SELECT strftime(CAST(timezone('UTC', transaction_date) AS DATE), '%Y-%m-%d') AS movement_date,
-       transaction_type, sum(amount) AS daily_total_amount,
+       transaction_type, CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) AS daily_total_amount,
        count(transaction_id)::BIGINT AS transaction_count
 FROM {transactions}
 GROUP BY 1, 2 ORDER BY 1
@@ -164,7 +164,7 @@ FROM bank_customers
 """
 
 ACCOUNT_TOTALS_SQL = f"""
-SELECT customer_id, sum(current_balance) AS total_balance,
+SELECT customer_id, CAST(sum(CAST(current_balance AS DECIMAL(38,6))) AS DOUBLE) AS total_balance,
        count(account_id)::BIGINT AS number_of_accounts
 FROM ({CLEAN_ACCOUNTS_SQL}) GROUP BY customer_id
 """

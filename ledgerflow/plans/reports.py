@@ -145,8 +145,8 @@ _SIGNED_SQL = "CASE dir WHEN 'credit' THEN amount WHEN 'debit' THEN -amount ELSE
 ACCOUNT_ACTIVITY_SUMMARY_SQL = f"""
 SELECT account_id, min(transaction_date) AS first_transaction,
        max(transaction_date) AS last_transaction, count(*)::BIGINT AS entries,
-       coalesce(sum(amount) FILTER (WHERE dir = 'credit'), 0.0) AS credit_total,
-       coalesce(sum(amount) FILTER (WHERE dir = 'debit'), 0.0) AS debit_total,
+       coalesce(CAST(sum(CAST(amount AS DECIMAL(38,6))) FILTER (WHERE dir = 'credit') AS DOUBLE), 0.0) AS credit_total,
+       coalesce(CAST(sum(CAST(amount AS DECIMAL(38,6))) FILTER (WHERE dir = 'debit') AS DOUBLE), 0.0) AS debit_total,
        count(*) FILTER (WHERE dir IS NULL)::BIGINT AS other_entries,
        count(DISTINCT {_DAY_SQL})::BIGINT AS active_days
 FROM ({_CLEAN_TX_DIR_SQL}) WHERE account_id IS NOT NULL GROUP BY account_id
@@ -157,7 +157,7 @@ SELECT a.account_id, a.current_balance, coalesce(f.net, 0.0) AS net_flow,
        coalesce(f.entries, 0)::BIGINT AS entries,
        a.current_balance - coalesce(f.net, 0.0) AS difference
 FROM ({CLEAN_ACCOUNTS_SQL}) a
-LEFT JOIN (SELECT account_id, sum({_SIGNED_SQL}) AS net, count(*) AS entries
+LEFT JOIN (SELECT account_id, CAST(sum(CAST({_SIGNED_SQL} AS DECIMAL(38,6))) AS DOUBLE) AS net, count(*) AS entries
            FROM ({_CLEAN_TX_DIR_SQL}) GROUP BY account_id) f ON a.account_id = f.account_id
 WHERE a.account_id IS NOT NULL
 """
@@ -179,8 +179,8 @@ FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE transaction_date IS NOT NULL
 DAILY_NET_FLOW_FILLED_SQL = f"""
 WITH agg AS (
   SELECT {_DAY_SQL} AS day,
-         coalesce(sum(amount) FILTER (WHERE dir = 'credit'), 0.0) AS credits,
-         coalesce(sum(amount) FILTER (WHERE dir = 'debit'), 0.0) AS debits,
+         coalesce(CAST(sum(CAST(amount AS DECIMAL(38,6))) FILTER (WHERE dir = 'credit') AS DOUBLE), 0.0) AS credits,
+         coalesce(CAST(sum(CAST(amount AS DECIMAL(38,6))) FILTER (WHERE dir = 'debit') AS DOUBLE), 0.0) AS debits,
          count(*) AS entries
   FROM ({_CLEAN_TX_DIR_SQL}) WHERE transaction_date IS NOT NULL GROUP BY 1)
 SELECT cal.day, coalesce(credits, 0.0) AS credits, coalesce(debits, 0.0) AS debits,
@@ -202,7 +202,7 @@ SELECT timezone('UTC', date_trunc('hour', timezone('UTC', transaction_date))) AS
        timezone('UTC', date_trunc('hour', timezone('UTC', transaction_date)) + INTERVAL 1 HOUR)
          AS window_end,
        coalesce(dir, 'other') AS direction, count(*)::BIGINT AS entries,
-       sum(amount) AS total_amount
+       CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) AS total_amount
 FROM ({_CLEAN_TX_DIR_SQL}) WHERE transaction_date IS NOT NULL GROUP BY 1, 2, 3
 """
 
@@ -219,16 +219,17 @@ WHERE account_id IS NOT NULL AND transaction_date IS NOT NULL
 
 ACCOUNT_RUNNING_BALANCE_SQL = f"""
 SELECT transaction_id, account_id, transaction_date, signed_amount,
-       sum(signed_amount) OVER (PARTITION BY account_id
+       CAST(sum(CAST(signed_amount AS DECIMAL(38,6))) OVER (PARTITION BY account_id
          ORDER BY transaction_date, transaction_id NULLS LAST
-         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_net
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS running_net
 FROM ({_SIGNED_ROWS_SQL})
 """
 
 ROLLING_7DAY_ACCOUNT_FLOW_SQL = f"""
-WITH d AS (SELECT account_id, day, sum(signed_amount) AS day_net, count(*) AS n
+WITH d AS (SELECT account_id, day, CAST(sum(CAST(signed_amount AS DECIMAL(38,6))) AS DOUBLE) AS day_net, count(*) AS n
            FROM ({_SIGNED_ROWS_SQL}) GROUP BY 1, 2)
-SELECT account_id, day, day_net, sum(day_net) OVER w AS rolling_7d_net,
+SELECT account_id, day, day_net,
+       CAST(sum(CAST(day_net AS DECIMAL(38,6))) OVER w AS DOUBLE) AS rolling_7d_net,
        (sum(n) OVER w)::BIGINT AS entries_7d
 FROM d
 WINDOW w AS (PARTITION BY account_id ORDER BY day
@@ -237,10 +238,10 @@ WINDOW w AS (PARTITION BY account_id ORDER BY day
 
 CUSTOMER_MONTHLY_CASHFLOW_SQL = f"""
 SELECT a.customer_id, strftime(timezone('UTC', t.transaction_date), '%Y-%m') AS month,
-       coalesce(sum(t.amount) FILTER (WHERE t.dir = 'credit'), 0.0) AS credits,
-       coalesce(sum(t.amount) FILTER (WHERE t.dir = 'debit'), 0.0) AS debits,
-       coalesce(sum(t.amount) FILTER (WHERE t.dir = 'credit'), 0.0)
-         - coalesce(sum(t.amount) FILTER (WHERE t.dir = 'debit'), 0.0) AS net_flow,
+       coalesce(CAST(sum(CAST(t.amount AS DECIMAL(38,6))) FILTER (WHERE t.dir = 'credit') AS DOUBLE), 0.0) AS credits,
+       coalesce(CAST(sum(CAST(t.amount AS DECIMAL(38,6))) FILTER (WHERE t.dir = 'debit') AS DOUBLE), 0.0) AS debits,
+       coalesce(CAST(sum(CAST(t.amount AS DECIMAL(38,6))) FILTER (WHERE t.dir = 'credit') AS DOUBLE), 0.0)
+         - coalesce(CAST(sum(CAST(t.amount AS DECIMAL(38,6))) FILTER (WHERE t.dir = 'debit') AS DOUBLE), 0.0) AS net_flow,
        count(*)::BIGINT AS entries
 FROM ({_CLEAN_TX_DIR_SQL}) t JOIN ({CLEAN_ACCOUNTS_SQL}) a ON t.account_id = a.account_id
 WHERE a.customer_id IS NOT NULL AND t.transaction_date IS NOT NULL AND t.dir IS NOT NULL
@@ -258,7 +259,7 @@ SELECT month, rank, customer_id, gross_volume, entries FROM (
 TOP_ACCOUNTS_BY_VOLUME_SQL = f"""
 SELECT row_number() OVER (ORDER BY entries DESC, account_id)::INT AS rank, account_id, entries,
        total_amount
-FROM (SELECT account_id, count(*)::BIGINT AS entries, sum(amount) AS total_amount
+FROM (SELECT account_id, count(*)::BIGINT AS entries, CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) AS total_amount
       FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE account_id IS NOT NULL GROUP BY 1)
 ORDER BY rank LIMIT 10
 """
@@ -270,8 +271,8 @@ SELECT c.customer_id, c.total_balance, c.number_of_accounts,
        p.last_date AS last_transaction_date
 FROM ({CUSTOMER_360_SQL}) c
 LEFT JOIN (SELECT a.customer_id, count(*) AS n,
-                  coalesce(sum(t.amount) FILTER (WHERE t.dir = 'credit'), 0.0) AS credits,
-                  coalesce(sum(t.amount) FILTER (WHERE t.dir = 'debit'), 0.0) AS debits,
+                  coalesce(CAST(sum(CAST(t.amount AS DECIMAL(38,6))) FILTER (WHERE t.dir = 'credit') AS DOUBLE), 0.0) AS credits,
+                  coalesce(CAST(sum(CAST(t.amount AS DECIMAL(38,6))) FILTER (WHERE t.dir = 'debit') AS DOUBLE), 0.0) AS debits,
                   max(t.transaction_date) AS last_date
            FROM ({_CLEAN_TX_DIR_SQL}) t JOIN ({CLEAN_ACCOUNTS_SQL}) a
              ON t.account_id = a.account_id
@@ -286,14 +287,14 @@ SELECT CASE WHEN coalesce({_VALID_DATE_SQL}, false) THEN substr(created_at, 1, 7
             ELSE 'unknown' END AS cohort,
        count(*)::BIGINT AS customers,
        count(*) FILTER (WHERE number_of_accounts > 0)::BIGINT AS customers_with_accounts,
-       sum(number_of_accounts)::BIGINT AS accounts, sum(total_balance) AS total_balance
+       sum(number_of_accounts)::BIGINT AS accounts, CAST(sum(CAST(total_balance AS DECIMAL(38,6))) AS DOUBLE) AS total_balance
 FROM ({CUSTOMER_360_SQL}) GROUP BY 1
 """
 
 ACCOUNT_TYPE_SUMMARY_SQL = f"""
 SELECT account_type, count(*)::BIGINT AS accounts,
-       count(DISTINCT customer_id)::BIGINT AS customers, sum(current_balance) AS total_balance,
-       sum(current_balance) / count(*) AS avg_balance, max(current_balance) AS max_balance
+       count(DISTINCT customer_id)::BIGINT AS customers, CAST(sum(CAST(current_balance AS DECIMAL(38,6))) AS DOUBLE) AS total_balance,
+       CAST(sum(CAST(current_balance AS DECIMAL(38,6))) AS DOUBLE) / count(*) AS avg_balance, max(current_balance) AS max_balance
 FROM ({CLEAN_ACCOUNTS_SQL}) GROUP BY account_type
 """
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas as S
-from ledgerflow.functions.money import is_finite, is_positive_amount
+from ledgerflow.functions.money import is_finite, is_positive_amount, money_sum
 from ledgerflow.functions.text import direction
 from ledgerflow.functions.time import utc_day_text
 from ledgerflow.operators.dedup import first_arrival, keep_survivor
@@ -100,7 +100,7 @@ class FirstArrivalStream:
         previous_flow = _previous(spark, f"{self.root}/account_flow", batch_id)
         if previous_flow is not None:
             flow = (previous_flow.unionByName(flow).groupBy("account_id")
-                    .agg(F.sum("credits").alias("credits"), F.sum("debits").alias("debits"),
+                    .agg(money_sum(F.col("credits")).alias("credits"), money_sum(F.col("debits")).alias("debits"),
                          F.sum("entries").cast("long").alias("entries")))
         versions.write_version(flow, f"{self.root}/account_flow", "MERGE", version=batch_id)
 
@@ -125,8 +125,8 @@ def _account_flow(rows: DataFrame) -> DataFrame:
     counted = rows.filter(F.col("account_id").isNotNull() & is_positive_amount(F.col("amount"))
                           & d.isNotNull())
     return (counted.groupBy("account_id")
-            .agg(F.sum(F.when(d == "credit", F.col("amount")).otherwise(0.0)).alias("credits"),
-                 F.sum(F.when(d == "debit", F.col("amount")).otherwise(0.0)).alias("debits"),
+            .agg(money_sum(F.when(d == "credit", F.col("amount")).otherwise(0.0)).alias("credits"),
+                 money_sum(F.when(d == "debit", F.col("amount")).otherwise(0.0)).alias("debits"),
                  F.count(F.lit(1)).alias("entries")))
 
 
@@ -163,13 +163,13 @@ class DailyMovementStream:
                                  >= F.timestamp_micros(F.lit(horizon)))
         totals = (new.groupBy(utc_day_text(F.col("transaction_date")).alias("movement_date"),
                               "transaction_type")
-                  .agg(F.sum("amount").alias("daily_total_amount"),
+                  .agg(money_sum(F.col("amount")).alias("daily_total_amount"),
                        F.count(F.lit(1)).alias("transaction_count")))
         previous = _previous(spark, f"{self.root}/gold_daily_movements", batch_id)
         if previous is not None:
             totals = (previous.unionByName(totals)
                       .groupBy("movement_date", "transaction_type")
-                      .agg(F.sum("daily_total_amount").alias("daily_total_amount"),
+                      .agg(money_sum(F.col("daily_total_amount")).alias("daily_total_amount"),
                            F.sum("transaction_count").cast("long").alias("transaction_count")))
         versions.write_version(state, f"{self.root}/open_ids", "WRITE", version=batch_id)
         versions.write_version(totals, f"{self.root}/gold_daily_movements", "MERGE",
