@@ -18,7 +18,8 @@ def spark():
     builder = (SparkSession.builder.master("local[*]")
                .appName("ledgerflow-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.session.timeZone", "UTC")
+               # Results must not depend on the session zone; LEDGERFLOW_TEST_TZ checks that.
+               .config("spark.sql.session.timeZone", os.environ.get("LEDGERFLOW_TEST_TZ", "UTC"))
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
