@@ -46,7 +46,7 @@ def stored_batches(spark: SparkSession, path: str) -> list[int]:
     """Batch numbers committed to an append-only table (one manifest per append run)."""
     out: list[int] = []
     for f in fs.list_files(spark, f"{path}/_batches", recursive=False):
-        if f.endswith(".json"):
+        if f.endswith(".json") and not f.rsplit("/", 1)[-1].startswith("_"):
             out.extend(json.loads(fs.read_text(spark, f)))
     return sorted(set(out))
 

@@ -46,12 +46,22 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file atomically: a hidden temporary file renamed into place, so
+    readers see the whole file or nothing (markers and manifests rely on this)."""
+    import uuid
+
     fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_tmp-{uuid.uuid4().hex}-{p.getName()}")
+    out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p):
+        fs.delete(p, False)
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not commit {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

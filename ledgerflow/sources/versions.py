@@ -41,7 +41,7 @@ def commits(spark: SparkSession, path: str) -> list[dict]:
     """Committed versions in ascending order, each with its commit details."""
     found = []
     for f in fs.list_files(spark, f"{path}/_commits", recursive=False):
-        if f.endswith(".json"):
+        if f.endswith(".json") and not f.rsplit("/", 1)[-1].startswith("_"):
             found.append(json.loads(fs.read_text(spark, f)))
     return sorted(found, key=lambda c: c["version"])
 
