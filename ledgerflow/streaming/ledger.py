@@ -1,7 +1,8 @@
 """Stateful ledger streams over bronze transactions arriving in ingestion order.
 
-Each stream is a ``foreachBatch`` job: a micro-batch is a static DataFrame, so survivor
-rules use ordinary windows, and every table a batch changes is written as a version
+Each stream is a ``foreachBatch`` job: a micro-batch is a static DataFrame (persisted while
+its handler runs when it feeds several outputs), so survivor rules use ordinary windows,
+and every table a batch changes is written as a version
 numbered by the batch id. The state a batch starts from is always the newest version
 below its own id, so a micro-batch replayed after a failure recomputes and rewrites the
 same versions: results are exactly-once even though foreachBatch itself is at-least-once.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -144,6 +146,13 @@ class DailyMovementStream:
         self.lateness_seconds = int(lateness.total_seconds())
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         limit = F.make_dt_interval(secs=F.lit(self.lateness_seconds))
         valid = batch.filter(
@@ -199,6 +208,13 @@ class SilverStream:
         self.root = root.rstrip("/")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
         amt = F.col("amount")
         reason = (F.when(F.col("transaction_id").isNull(), F.lit("missing_id"))
                    .when(amt.isNull(), F.lit("missing_amount"))
