@@ -164,3 +164,31 @@ def change_batch_issues(changes: DataFrame) -> DataFrame:
               .when(rank > 1, F.lit("superseded"))
               .when(~email_ok, F.lit("invalid_email")))
     return changes.select("change_id", "batch_no", "customer_id", issue.alias("issue"))
+
+
+def feed_freshness(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Per raw feed: rows, first and last load time, UTC load days, and the rows and landing
+    files of the latest load day, to spot feeds that stopped or shrank.
+
+    Rows are first counted per (load day, file) with a partial aggregate, so the per-feed
+    figures come from a table of days x files, never from the raw rows twice.
+    """
+    out = None
+    for name, df in feeds.items():
+        day = utc_day(F.col("ingestion_timestamp"))
+        per_file = (df.groupBy(day.alias("day"), "source_file")
+                    .agg(F.count(F.lit(1)).alias("n"),
+                         F.min("ingestion_timestamp").alias("lo"),
+                         F.max("ingestion_timestamp").alias("hi")))
+        per_day = (per_file.groupBy("day")
+                   .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"),
+                        F.min("lo").alias("lo"), F.max("hi").alias("hi")))
+        one = per_day.agg(
+            F.sum("n").cast("long").alias("row_count"),
+            F.min("lo").alias("first_ingestion"), F.max("hi").alias("last_ingestion"),
+            F.count("day").alias("load_days"),
+            F.max_by("n", "day").cast("long").alias("rows_last_day"),
+            F.max_by("files", "day").cast("long").alias("files_last_day"),
+        ).select(F.lit(name).alias("table_name"), "*")
+        out = one if out is None else out.unionByName(one)
+    return out

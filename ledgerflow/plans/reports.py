@@ -129,6 +129,15 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrival_report(tables.bank_transactions(spark, data_dir))
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load monitor for the three raw feeds (see ``quality.feed_freshness``)."""
+    return quality.feed_freshness({
+        "customers": tables.bank_customers(spark, data_dir),
+        "accounts": tables.bank_accounts(spark, data_dir),
+        "transactions": tables.bank_transactions(spark, data_dir),
+    })
+
+
 def change_batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.change_batch_issues(tables.customer_changes(spark, data_dir))
 
@@ -449,3 +458,21 @@ SELECT change_id, batch_no, customer_id,
        END AS issue
 FROM customer_changes
 """
+
+
+def _freshness_sql(name: str, table: str) -> str:
+    day = "CAST(timezone('UTC', ingestion_timestamp) AS DATE)"
+    return f"""
+SELECT '{name}' AS table_name, count(*)::BIGINT AS row_count,
+       min(ingestion_timestamp) AS first_ingestion, max(ingestion_timestamp) AS last_ingestion,
+       count(DISTINCT {day})::BIGINT AS load_days,
+       count(*) FILTER (WHERE {day} = (SELECT max({day}) FROM {table}))::BIGINT AS rows_last_day,
+       count(DISTINCT source_file) FILTER (WHERE {day} = (SELECT max({day}) FROM {table}))::BIGINT
+         AS files_last_day
+FROM {table}
+"""
+
+
+FEED_FRESHNESS_SQL = "UNION ALL".join([
+    _freshness_sql("customers", "bank_customers"), _freshness_sql("accounts", "bank_accounts"),
+    _freshness_sql("transactions", "bank_transactions")])

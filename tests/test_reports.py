@@ -33,6 +33,7 @@ CASES = [
     ("file_ingest_audit", r.file_ingest_audit, r.FILE_INGEST_AUDIT_SQL),
     ("late_arrival_report", r.late_arrival_report, r.LATE_ARRIVAL_REPORT_SQL),
     ("change_batch_validation", r.change_batch_validation, r.CHANGE_BATCH_VALIDATION_SQL),
+    ("feed_freshness", r.feed_freshness, r.FEED_FRESHNESS_SQL),
 ]
 
 
