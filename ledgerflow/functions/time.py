@@ -36,11 +36,6 @@ def utc_month_text(ts: Column) -> Column:
     return F.substring(utc_day_text(ts), 1, 7)
 
 
-def utc_hour_start(ts: Column) -> Column:
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
-
-
 def utc_timestamp_text(ts: Column) -> Column:
     """A timestamp rendered in UTC as ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
     micros = F.unix_micros(ts)

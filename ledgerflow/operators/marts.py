@@ -62,8 +62,3 @@ def daily_preview(movements: DataFrame, n: int = 5) -> DataFrame:
     return (movements.orderBy(F.col("movement_date").asc_nulls_first(),
                               F.col("transaction_type").asc_nulls_first())
                      .limit(n))
-
-
-def customers_named(clean_customers: DataFrame, first_name: str) -> DataFrame:
-    """Exact first-name lookup: case, outer spaces and Unicode form all count."""
-    return clean_customers.filter(F.col("first_name") == F.lit(first_name))

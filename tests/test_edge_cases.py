@@ -224,3 +224,18 @@ def test_cleaning_is_idempotent_and_partition_independent(spark):
     other = cleaning.clean_transactions(raw.repartition(3))
     a = sorted(map(repr, once.collect()))
     assert a == sorted(map(repr, twice.collect())) == sorted(map(repr, other.collect()))
+
+
+def test_history_over_own_versioned_store(spark):
+    path = tempfile.mkdtemp(prefix="ledgerflow-log-") + "/customers"
+    base = spark.createDataFrame([("k1", "a@x"), ("k2", "b@x")], "customer_id string, email string")
+    versions.write_version(base, path)
+    versions.write_version(changes.update_where(base, F.col("customer_id") == "k2",
+                                                {"email": F.lit("c@x")}), path, "UPDATE")
+    log = versions.read_log(spark, path)
+    assert log.columns[:3] == ["version", "committed_at", "operation"]
+    diff = {r[0]: (r[1], r[2]) for r in history.version_diff(log, 0, 1).collect()}
+    assert diff == {"k1": ("unchanged", []), "k2": ("updated", ["email"])}
+    summary = history.change_summary(log).collect()
+    assert [(r["version"], r["operation"], r["updated"], r["unchanged"]) for r in summary] == \
+        [(1, "UPDATE", 1, 1)]
