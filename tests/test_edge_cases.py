@@ -239,3 +239,10 @@ def test_history_over_own_versioned_store(spark):
     summary = history.change_summary(log).collect()
     assert [(r["version"], r["operation"], r["updated"], r["unchanged"]) for r in summary] == \
         [(1, "UPDATE", 1, 1)]
+
+
+def test_landing_root_forms():
+    assert landing._uri("/tmp/a") == "file:///tmp/a"
+    assert landing._uri("file:/tmp/a") == "file:///tmp/a"
+    assert landing._uri("file:///tmp/a") == "file:///tmp/a"
+    assert landing._uri("s3://bucket/a") == "s3://bucket/a"
