@@ -80,19 +80,46 @@ class FirstArrivalStream:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def _emitted_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+    def _emitted_before(self, spark: SparkSession, batch_id: int,
+                        after: int = -1) -> DataFrame | None:
         done = [c["version"] for c in versions.commits(spark, f"{self.root}/emitted")
-                if c["version"] < batch_id]
+                if after < c["version"] < batch_id]
         if not done:
             return None
         paths = [f"{self.root}/emitted/{versions.VERSION_PREFIX}{v}" for v in done]
         return spark.read.schema(BRONZE_TRANSACTION_SCHEMA).parquet(*paths)
 
+    def _seen_ids(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """Ids emitted before ``batch_id``: the newest compacted id set that precedes the
+        batch, plus the emitted batches after it."""
+        bases = [c for c in versions.commits(spark, f"{self.root}/seen_base")
+                 if c["covers_batch"] < batch_id]
+        covered = bases[-1]["covers_batch"] if bases else -1
+        parts = []
+        if bases:
+            parts.append(versions.read_version(spark, f"{self.root}/seen_base",
+                                               bases[-1]["version"]))
+        recent = self._emitted_before(spark, batch_id, after=covered)
+        if recent is not None:
+            parts.append(recent.select("transaction_id"))
+        if not parts:
+            return None
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the ids of all committed emitted batches into one id set, so later batches
+        read one dataset of seen ids instead of one folder per earlier batch."""
+        done = [c["version"] for c in versions.commits(spark, f"{self.root}/emitted")]
+        if done:
+            ids = self._seen_ids(spark, max(done) + 1)
+            versions.write_version(ids.select("transaction_id"), f"{self.root}/seen_base",
+                                   "COMPACT", extra={"covers_batch": max(done)})
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.filter(F.col("transaction_id").isNotNull())
         best = first_arrival(rows, "transaction_id", arrival_order(DEDUP_TIES))
-        seen = self._emitted_before(spark, batch_id)
+        seen = self._seen_ids(spark, batch_id)
         new = (best if seen is None
                else best.join(seen.select("transaction_id"), "transaction_id", "left_anti"))
         versions.write_version(new.select(*S.TRANSACTION_COLUMNS), f"{self.root}/emitted",
