@@ -24,26 +24,32 @@ DORMANCY_START = dt.datetime(2025, 10, 3, tzinfo=dt.timezone.utc)
 
 
 def approx_distinct_accounts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of distinct active accounts per UTC day (within 5%)."""
     return approx.approx_distinct_per_day(gold.clean_transactions(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of amounts per direction (rank error 1%)."""
     return approx.amount_quantiles(gold.clean_transactions(spark, data_dir))
 
 
 def approx_customer_balance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of customer total balance (rank error 1%)."""
     return approx.balance_percentiles(gold.customer_360(spark, data_dir))
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts carrying at least 1% of ledger rows, from a Misra-Gries sketch."""
     return approx.heavy_accounts(gold.clean_transactions(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded 1% Bernoulli sample of clean transactions, stable across partitionings."""
     return approx.audit_sample(gold.clean_transactions(spark, data_dir), fraction=0.01, seed=42)
 
 
 def customer_household_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households: customers connected through shared emails or addresses."""
     return households.connected_components(gold.clean_customers(spark, data_dir))
 
 
@@ -111,6 +117,7 @@ def dormancy_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means segments of customers by balance and transaction behaviour."""
     c360 = gold.customer_360(spark, data_dir)
     act = activity.customer_activity_360(c360, gold.clean_accounts(spark, data_dir),
                                          gold.clean_transactions(spark, data_dir))

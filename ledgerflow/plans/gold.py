@@ -10,52 +10,64 @@ from ledgerflow.sources import tables
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver customers: one survivor per id, emails normalised, rows without '@' dropped."""
     return cleaning.clean_customers(tables.bank_customers(spark, data_dir))
 
 
 def clean_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver accounts: one survivor per id, balance text read strictly, missing or negative balances dropped."""
     return cleaning.clean_accounts(tables.bank_accounts(spark, data_dir))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver ledger: one survivor per id, non-finite, zero and negative amounts dropped."""
     return cleaning.clean_transactions(tables.bank_transactions(spark, data_dir))
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ledger reduced to one survivor row per transaction id, nothing else filtered."""
     return cleaning.dedup_transactions(tables.bank_transactions(spark, data_dir))
 
 
 def normalise_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw email with its normalised form and whether it passes the at-sign check."""
     return cleaning.normalised_emails(tables.bank_customers(spark, data_dir))
 
 
 def money_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw balance text with its strict numeric reading (NULL when unreadable)."""
     return cleaning.money_cast(tables.bank_accounts(spark, data_dir))
 
 
 def account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner: total balance and number of clean accounts."""
     return marts.account_totals(clean_accounts(spark, data_dir))
 
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean customer with total balance and number of clean accounts (zeros without)."""
     return marts.customer_360(clean_customers(spark, data_dir), clean_accounts(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five customers with the highest total balance; ties go to the lower id."""
     return marts.top_customers(customer_360(spark, data_dir))
 
 
 def daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and stored type: total amount and entries of clean transactions."""
     return marts.daily_movements(clean_transactions(spark, data_dir))
 
 
 def daily_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five daily movement rows by day, then type."""
     return marts.daily_preview(marts.daily_movements(clean_transactions(spark, data_dir),
                                                      ordered=False))
 
 
 def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The first name is compared with its precomposed e-diaeresis (U+00EB).
+    """Clean customers whose first name is exactly 'Zoë', with the precomposed e-diaeresis
+    (U+00EB); case, outer spaces and Unicode form all count."""
     return cleaning.clean_customers_where(tables.bank_customers(spark, data_dir),
                                           F.col("first_name") == F.lit("Zoë"))
 
@@ -64,6 +76,7 @@ def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 # registered as views under their own names. Tests compare the Spark results with these.
 
 def survivor_customers_sql(source: str = "bank_customers") -> str:
+    """SQL: one survivor row per customer id of ``source``."""
     return f"""
 SELECT customer_id, first_name, last_name, email, address, created_at, ingestion_timestamp,
        source_file
@@ -76,6 +89,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY
 
 
 def clean_customers_sql(source: str = "bank_customers") -> str:
+    """SQL: the customer cleaning rules over ``source``."""
     return f"""
 SELECT customer_id, first_name, last_name, lower(trim(email, ' ')) AS email, address,
        created_at, ingestion_timestamp, source_file
@@ -95,6 +109,7 @@ FROM bank_accounts
 
 
 def clean_accounts_sql(source: str = "bank_accounts") -> str:
+    """SQL: the account cleaning rules over ``source``."""
     return f"""
 SELECT account_id, customer_id, account_type, balance AS current_balance, opened_at,
        ingestion_timestamp, source_file
@@ -110,6 +125,7 @@ WHERE rn = 1 AND balance >= 0
 
 
 def dedup_transactions_sql(source: str = "bank_transactions") -> str:
+    """SQL: one survivor row per transaction id of ``source``."""
     return f"""
 SELECT transaction_id, account_id, amount, transaction_type, transaction_date,
        ingestion_timestamp, source_file
@@ -122,6 +138,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY
 
 
 def clean_transactions_sql(source: str = "bank_transactions") -> str:
+    """SQL: the ledger cleaning rules over ``source``."""
     return f"""
 SELECT * FROM ({dedup_transactions_sql(source)})
 WHERE amount IS NOT NULL AND NOT isnan(amount) AND NOT isinf(amount) AND amount > 0
@@ -129,6 +146,7 @@ WHERE amount IS NOT NULL AND NOT isnan(amount) AND NOT isinf(amount) AND amount
 
 
 def customer_360_sql(customers: str, accounts: str) -> str:
+    """SQL: customer 360 over the given customer and account relations."""
     return f"""
 SELECT c.customer_id, c.first_name, c.last_name, c.email, c.address, c.created_at,
        c.ingestion_timestamp, c.source_file,
@@ -142,6 +160,7 @@ LEFT JOIN (SELECT customer_id, CAST(sum(CAST(current_balance AS DECIMAL(38,6)))
 
 
 def daily_movements_sql(transactions: str) -> str:
+    """SQL: daily movements over the given transaction relation."""
     return f"""
 SELECT strftime(CAST(timezone('UTC', transaction_date) AS DATE), '%Y-%m-%d') AS movement_date,
        transaction_type, CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) AS daily_total_amount,

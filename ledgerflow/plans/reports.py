@@ -19,113 +19,138 @@ DORMANCY_CUTOFF = dt.datetime(2025, 10, 3, tzinfo=dt.timezone.utc)
 
 
 def account_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: first and last transaction, entries, credit and debit totals, active days."""
     return activity.account_activity_summary(gold.clean_transactions(spark, data_dir))
 
 
 def balance_flow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean account's stated balance against the net flow of its transactions."""
     return activity.balance_flow_reconciliation(gold.clean_accounts(spark, data_dir),
                                                 gold.clean_transactions(spark, data_dir))
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean accounts without a dated transaction in the last 90 days of 2025."""
     return activity.dormant_accounts(gold.clean_accounts(spark, data_dir),
                                      gold.clean_transactions(spark, data_dir), DORMANCY_CUTOFF)
 
 
 def daily_net_flow_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credits, debits and net flow for every day of the history, zero rows included."""
     return activity.daily_net_flow_filled(gold.clean_transactions(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date dimension over every day of the transaction history."""
     return activity.dim_date(gold.clean_transactions(spark, data_dir))
 
 
 def hourly_transaction_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries and totals per one-hour UTC window and direction."""
     return activity.hourly_windows(gold.clean_transactions(spark, data_dir))
 
 
 def exact_distinct_accounts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct active accounts and entries per UTC day."""
     return activity.exact_distinct_accounts_per_day(gold.clean_transactions(spark, data_dir))
 
 
 def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction with its account's running signed total."""
     return activity.account_running_balance(gold.clean_transactions(spark, data_dir))
 
 
 def rolling_7day_account_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and active day: the day's net flow and the trailing seven-day flow."""
     return activity.rolling_7day_account_flow(gold.clean_transactions(spark, data_dir))
 
 
 def customer_monthly_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner and UTC month: credits, debits, net flow and entries."""
     return activity.customer_monthly_cashflow(gold.clean_accounts(spark, data_dir),
                                               gold.clean_transactions(spark, data_dir))
 
 
 def monthly_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three customers with the highest gross volume in each month."""
     return activity.monthly_top_customers(customer_monthly_cashflow(spark, data_dir), k=3)
 
 
 def top_accounts_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten accounts with the most clean transactions."""
     return activity.top_accounts_by_volume(gold.clean_transactions(spark, data_dir), k=10)
 
 
 def customer_activity_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer 360 extended with transaction counts, totals and latest date."""
     return activity.customer_activity_360(gold.customer_360(spark, data_dir),
                                           gold.clean_accounts(spark, data_dir),
                                           gold.clean_transactions(spark, data_dir))
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, holders, accounts and balance per month-of-creation cohort."""
     return activity.customer_cohorts(gold.customer_360(spark, data_dir))
 
 
 def account_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts, owners and balance statistics per stored account type."""
     return activity.account_type_summary(gold.clean_accounts(spark, data_dir))
 
 
 def email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean customers per email domain."""
     return activity.email_domain_counts(gold.clean_customers(spark, data_dir))
 
 
 def duplicate_customer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails shared by several customers, with the ids sharing each."""
     return activity.duplicate_customer_candidates(gold.clean_customers(spark, data_dir))
 
 
 def large_transaction_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions more than ten median absolute deviations from their account's median."""
     return activity.large_transaction_outliers(gold.clean_transactions(spark, data_dir))
 
 
 def orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean accounts whose owner is not a clean customer."""
     return quality.orphans(gold.clean_accounts(spark, data_dir),
                            gold.clean_customers(spark, data_dir), "customer_id")
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transactions posted to an account that is not a clean account."""
     return quality.orphans(gold.clean_transactions(spark, data_dir),
                            gold.clean_accounts(spark, data_dir), "account_id")
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys held by several raw rows, with row counts and distinct row versions."""
     return quality.duplicate_key_report(tables.bank_customers(spark, data_dir),
                                         tables.bank_accounts(spark, data_dir),
                                         tables.bank_transactions(spark, data_dir))
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing rows per raw feed and check."""
     return quality.data_quality_summary(tables.bank_customers(spark, data_dir),
                                         tables.bank_accounts(spark, data_dir),
                                         tables.bank_transactions(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row, NULL and distinct counts and min/max text per column of the raw account feed."""
     return quality.column_profile(tables.bank_accounts(spark, data_dir))
 
 
 def file_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file of the ledger: rows, ids, repeats, load time and date range."""
     return quality.file_ingest_audit(tables.bank_transactions(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC ingestion day: rows, late rows, worst lateness and undated rows."""
     return quality.late_arrival_report(tables.bank_transactions(spark, data_dir))
 
 
@@ -139,6 +164,7 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change row flagged for a missing key, a superseded key or a bad email."""
     return quality.change_batch_issues(tables.customer_changes(spark, data_dir))
 
 

@@ -85,6 +85,7 @@ def upsert_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change batch 1 upserted into silver customers, as a new version."""
     path = _customers_store(spark, data_dir, "upsert_customers")
     batch = tables.customer_changes(spark, data_dir).filter(F.col("batch_no") == 1)
     merged = upsert_batch(versions.read_version(spark, path), batch)
@@ -135,6 +136,7 @@ def apply_change_batches_to(spark: SparkSession, path: str, change_rows: DataFra
 
 
 def apply_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every customer change batch in order, one version each, with a stop after batch 6 and a resume."""
     path = _customers_store(spark, data_dir, "apply_change_batches")
     change_rows = tables.customer_changes(spark, data_dir)
     apply_change_batches_to(spark, path, change_rows, stop_after=6)
@@ -143,6 +145,7 @@ def apply_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver customers created before March 2019 get a replacement email, as a new version."""
     path = _customers_store(spark, data_dir, "update_where")
     current = versions.read_version(spark, path)
     updated = changes.update_where(current, F.col("created_at") < F.lit("2019-03-01"),
@@ -178,14 +181,17 @@ def _silver_merge(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
 
 
 def silver_merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers arriving from July 2025 cleaned and merged into earlier silver customers."""
     return _silver_merge(spark, data_dir, "customers")
 
 
 def silver_merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts arriving from July 2025 cleaned and merged into earlier silver accounts."""
     return _silver_merge(spark, data_dir, "accounts")
 
 
 def silver_merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows arriving from July 2025 cleaned and merged into earlier silver transactions."""
     return _silver_merge(spark, data_dir, "transactions")
 
 
@@ -207,6 +213,7 @@ def refresh_daily(mart: DataFrame, merged_tx: DataFrame, replaced: DataFrame,
 
 
 def gold_refresh_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily movements refreshed for the days a ledger merge touched."""
     raw = tables.bank_transactions(spark, data_dir)
     before, after = _split(raw, "transaction_id")
     root = fresh_work_dir(spark, "gold_refresh_daily")
@@ -237,6 +244,7 @@ def refresh_customer_360(mart: DataFrame, customers: DataFrame, merged_accounts:
 
 
 def gold_refresh_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer 360 refreshed for the owners an account merge touched."""
     raw = tables.bank_accounts(spark, data_dir)
     before, after = _split(raw, "account_id")
     root = fresh_work_dir(spark, "gold_refresh_customer_360")
@@ -270,6 +278,7 @@ def star_schema_tables(customers: DataFrame, accounts: DataFrame,
 
 
 def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer, account and date dimensions and the transaction fact; returns the fact."""
     root = fresh_work_dir(spark, "star_schema")
     built = star_schema_tables(gold.clean_customers(spark, data_dir),
                                gold.clean_accounts(spark, data_dir),
@@ -291,6 +300,7 @@ def enforce_schema_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated raw rows the cleaning rules drop, with table and reason, as a quarantine table."""
     root = fresh_work_dir(spark, "reject_report")
     rejects = cleaning.rejected_survivors(tables.bank_customers(spark, data_dir),
                                           tables.bank_accounts(spark, data_dir),
@@ -302,27 +312,33 @@ def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Time travel over the stored versions of silver customers.
 
 def read_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver customers exactly as stored in version 1."""
     return history.read_version(tables.customer_versions(spark, data_dir), 1)
 
 
 def read_as_of_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver customers as committed on 2024-09-01 UTC."""
     moment = dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc)
     return history.read_as_of(tables.customer_versions(spark, data_dir), moment)
 
 
 def version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer key labelled inserted, updated, deleted or unchanged from version 1 to 2."""
     return history.version_diff(tables.customer_versions(spark, data_dir), 1, 2)
 
 
 def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys inserted, updated, deleted and unchanged per stored customer version."""
     return history.change_summary(tables.customer_versions(spark, data_dir))
 
 
 def scd2_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of customer rows with the commit times they were current."""
     return history.scd2_history(tables.customer_versions(spark, data_dir))
 
 
 def email_changes_between_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose email differs between versions 0 and 1."""
     return history.email_changes(tables.customer_versions(spark, data_dir), 0, 1)
 
 
