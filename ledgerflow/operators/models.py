@@ -48,6 +48,8 @@ def dormancy_features(clean_accounts: DataFrame, clean_tx: DataFrame,
     )
 
 
+SEGMENT_FEATURES = ["f_balance", "f_accounts", "f_tx", "f_credits", "f_debits"]
+
 FEATURES = ["f_n_all", "f_n_30", "f_n_90", "f_n_180", "f_recency", "f_tenure", "f_never",
             "f_credits", "f_debits", "f_balance", "f_savings", "f_checking"]
 
@@ -124,7 +126,7 @@ def segment_customers(features: DataFrame, k: int = 4, seed: int = 42) -> DataFr
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    cols = ["f_balance", "f_accounts", "f_tx", "f_credits", "f_debits"]
+    cols = SEGMENT_FEATURES
     keyed = features.filter(F.col("customer_id").isNotNull())
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
@@ -146,3 +148,15 @@ def segment_customers(features: DataFrame, k: int = 4, seed: int = 42) -> DataFr
     return keyed.select(
         "customer_id", nearest.cast("int").alias("segment"), "total_balance",
         "number_of_accounts", "transaction_count", "net_flow")
+
+
+def segment_silhouette(features: DataFrame, segments: DataFrame) -> float:
+    """Silhouette (squared Euclidean, standardised features) of an assignment of segments."""
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    data = features.join(segments.select("customer_id", "segment"), "customer_id")
+    raw = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw").transform(data)
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
+    scaled = scaler.fit(raw).transform(raw)
+    return ClusteringEvaluator(featuresCol="features", predictionCol="segment").evaluate(scaled)

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,6 +122,15 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     c360 = gold.customer_360(spark, data_dir)
     act = activity.customer_activity_360(c360, gold.clean_accounts(spark, data_dir),
                                          gold.clean_transactions(spark, data_dir))
-    return models.segment_customers(models.customer_features(c360, act), k=4, seed=42)
+    # Features feed the fit, the assignment and the quality check: computed once.
+    features = models.customer_features(c360, act).persist(StorageLevel.MEMORY_AND_DISK)
+    root = fresh_work_dir(spark, "customer_segments")
+    models.segment_customers(features, k=4, seed=42).write.parquet(f"{root}/segments")
+    segments = spark.read.parquet(f"{root}/segments")
+    silhouette = models.segment_silhouette(features, segments)
+    features.unpersist()
+    fs.write_text(spark, f"{root}/quality.json", json.dumps({"silhouette": silhouette, "k": 4}))
+    log.info("customer segments: k=4 silhouette=%.3f", silhouette)
+    return segments
 
 

@@ -204,6 +204,11 @@ def test_dormancy_model_beats_floor(spark):
 def test_segments_cover_customers(spark):
     d = sf_dir()
     seg = an.customer_segments(spark, d)
+    from ledgerflow.operators import models
+    c360 = gold.customer_360(spark, d)
+    act = reports.customer_activity_360(spark, d)
+    silhouette = models.segment_silhouette(models.customer_features(c360, act), seg)
+    assert -1.0 <= silhouette <= 1.0
     c = gold.customer_360(spark, d).filter(F.col("customer_id").isNotNull())
     assert seg.count() == c.count()
     assert seg.select("segment").distinct().count() <= 4
