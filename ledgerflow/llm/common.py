@@ -35,11 +35,6 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
 
 
-def ascii_lower(text: Column) -> Column:
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.translate(text, upper, upper.lower())
-
-
 def uniform(*key: Column) -> Column:
     """A repeatable random number strictly between 0 and 1 for a key."""
     return (F.shiftrightunsigned(F.xxhash64(*key), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
