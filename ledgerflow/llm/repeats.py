@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.common import read_table, stored, text_chunks
 
 LENGTH = 400
-GRAM = 64
+GRAM = 32
 CROWD = 100_000
-BATCH = 20_000
+BATCH = 10_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 CODES = np.random.default_rng(7).integers(1, 1 << 64, 256, dtype=np.uint64)
@@ -71,8 +71,15 @@ def find_anchors(data: np.ndarray, begins: np.ndarray, length: int) -> dict[str,
     content = (sums[high] - sums[low]) * back[low]
     shape = ((pos - low) * 2 * length + high - pos).astype(np.uint64)
     mixed = (content ^ (content >> np.uint64(29))) * FACTOR + shape
-    return {"row": row, "pos": pos - begins[row], "before": pos - low, "after": high - pos,
-            "gram": grams[pos].view(np.int64), "context": mixed.view(np.int64)}
+    # Periodic text has an anchor in every period. Of a run with equal contexts, the ends and
+    # one anchor in every half context are enough to cover it.
+    step = pos // length
+    inner = np.zeros(len(pos), dtype=bool)
+    inner[1:-1] = ((mixed[1:-1] == mixed[:-2]) & (mixed[1:-1] == mixed[2:]) & (row[:-2] == row[2:])
+                   & (step[1:-1] == step[:-2]))
+    found = {"row": row, "pos": pos - begins[row], "before": pos - low, "after": high - pos,
+             "gram": grams[pos].view(np.int64), "context": mixed.view(np.int64)}
+    return {name: values[~inner] for name, values in found.items()}
 
 
 def text_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +94,7 @@ def text_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def anchors(texts: DataFrame, length: int) -> DataFrame:
     """All anchors of ``texts(id, mark, text)``."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_chunks(batches):
+        for part in text_chunks(batches, limit=1 << 20):
             data, begins = text_bytes(part.column("text"))
             if len(data) < length:
                 continue
@@ -131,6 +138,8 @@ def compare_contexts(batch: pa.Table, length: int) -> pa.RecordBatch:
     first, last = np.full(len(before), -1), np.full(len(before), -1)
     for distance, rows, hashes in string_hashes(batch.column("window").combine_chunks(), before,
                                                 after, length):
+        if not len(rows):
+            continue
         order = np.argsort(hashes)
         same = np.diff(hashes[order]) == 0
         shared = rows[order[np.append(same, False) | np.append(False, same)]]

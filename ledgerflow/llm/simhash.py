@@ -68,18 +68,16 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return hashed.mapInArrow(sign, "doc_id long, fp long")
 
 
-def variants(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Every fingerprint ``fp`` under its index keys ``(bit, rest)``.
+def segment_masks(max_bits: int) -> list[int]:
+    """Masks that each keep one segment of a fingerprint with one of its bits wiped out.
 
     With ``max_bits // 2 + 1`` segments, two fingerprints that link differ in at most one bit
-    of some segment. Each key is one segment with one bit wiped out, so the two share it.
+    of some segment, so they are equal under one of the masks.
     """
     count = max_bits // 2 + 1
     cuts = [BITS * i // count for i in range(count + 1)]
-    masks = [((1 << high) - (1 << low)) & ~(1 << bit)
-             for low, high in zip(cuts, cuts[1:]) for bit in range(low, high)]
-    return (prints.select("fp", F.posexplode(signed_longs(masks)).alias("bit", "mask"))
-            .select("fp", "bit", F.col("fp").bitwiseAND(F.col("mask")).alias("rest")))
+    return [((1 << high) - (1 << low)) & ~(1 << bit)
+            for low, high in zip(cuts, cuts[1:]) for bit in range(low, high)]
 
 
 def signed_longs(values: list[int]) -> Column:
@@ -117,37 +115,48 @@ def crowd_links(crowd: DataFrame, max_bits: int) -> DataFrame:
     return outer.join(inner, "z").select("a", "b").distinct()
 
 
+def equal_runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, bool]]:
+    """The fingerprints of each run of equal keys in sorted rows, and whether the run is longer
+    than ``most``; such a run comes in pieces."""
+    keys = prints = np.zeros(0, np.int64)
+    long_key = None
+    for batch in batches:
+        keys = np.concatenate([keys, batch.column("key").to_numpy()])
+        prints = np.concatenate([prints, batch.column("fp").to_numpy()])
+        cuts = np.append(0, np.flatnonzero(np.diff(keys)) + 1)
+        ends = cuts[1:]
+        for i in np.flatnonzero((np.diff(cuts) > 1) | (keys[cuts[:-1]] == long_key)):
+            run = prints[cuts[i]:ends[i]]
+            yield run, len(run) > most or keys[cuts[i]] == long_key
+        keys, prints = keys[cuts[-1]:], prints[cuts[-1]:]
+        if len(keys) > most or len(keys) and keys[0] == long_key:
+            yield prints, True
+            long_key, keys, prints = keys[0], keys[:0], prints[:0]
+    if len(keys) > 1:
+        yield prints, False
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int = 3, crowd: int = CROWD) -> DataFrame:
     """Links ``(a, b)`` that connect the distinct fingerprints ``prints(fp)`` as all pairs at
     most ``max_bits`` bits apart would.
 
-    Buckets of two are checked as they are. A larger set of members is looked at once, however
-    many keys it shares; up to ``crowd`` members are compared in memory, more go through
-    ``crowd_links``.
+    Each fingerprint is indexed under all its one-wildcard segments; no key gets more than one
+    of its rows. Fingerprints that meet under a key are verified bit by bit, up to ``crowd`` of
+    them in memory and more through ``crowd_links``.
     """
-    keyed = variants(prints, max_bits)
-    buckets = stored(keyed.groupBy("bit", "rest").agg(
-        F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b"),
-        F.bit_xor(F.xxhash64("fp")).alias("mark")).filter("n > 1"), "simhash-buckets")
-    pairs = (buckets.filter("n = 2").select("a", "b").distinct()
-             .filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
-    sets = (buckets.filter("n > 2").groupBy("n", "a", "b", "mark").agg(F.min(F.struct("bit", "rest")).alias("key"))
-            .select("key.bit", "key.rest", "n"))
-    members = keyed.join(sets, ["bit", "rest"])
+    masked = F.xxhash64("bit", F.col("fp").bitwiseAND(F.get(signed_longs(segment_masks(max_bits)), "bit")))
+    keyed = (prints.select("fp", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))).alias("bit"))
+             .repartition(masked).select(masked.alias("key"), "fp").sortWithinPartitions("key"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.column("fps"):
-                if found := link_members(row.values.to_numpy().copy(), max_bits):
-                    a, b = zip(*found)
-                    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
-                                                     ["a", "b"])
+        for members, crowded in equal_runs(batches, crowd):
+            found = [(x, None) for x in members.tolist()] if crowded else link_members(members, max_bits)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
-    compared = (members.filter(F.col("n") <= crowd).groupBy("bit", "rest")
-                .agg(F.collect_list("fp").alias("fps")).select("fps")
-                .mapInArrow(link, "a long, b long"))
-    crowded = members.filter(F.col("n") > crowd).select("fp").distinct()
-    return pairs.union(compared).union(crowd_links(crowded, max_bits))
+    links = stored(keyed.mapInArrow(link, "a long, b long"), "simhash-links")
+    crowded = links.filter("b IS NULL").select(F.col("a").alias("fp")).distinct()
+    return links.filter("b IS NOT NULL").union(crowd_links(crowded, max_bits))
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3,
@@ -159,7 +168,9 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3,
     NULL id belong to their component but never name it.
     """
     signed = stored(fingerprints(docs, shingle), "simhash-prints")
-    firsts = signed.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    # Each fingerprint becomes 64 index rows: keep them spread over all tasks.
+    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = signed.repartition(spread, "fp").groupBy("fp").agg(F.min("doc_id").alias("first"))
     roots = components(fingerprint_links(firsts.select("fp"), max_bits, crowd))
     rooted = stored(firsts.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
                     .withColumn("root", F.coalesce("root", "fp")), "simhash-roots")
