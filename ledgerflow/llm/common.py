@@ -62,3 +62,9 @@ def split_words(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
     full = pc.greater(pc.binary_length(flat), 0)
     before = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))])
     return flat.filter(full), before[offsets - offsets[0]]
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_id`` and ``_mark``, equal exactly for rows with the same id and text."""
+    return (docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
+            .withColumn("_mark", F.xxhash64("text")))

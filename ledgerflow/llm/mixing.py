@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import WORD, read_table, stored, uniform
+from ledgerflow.llm.common import WORD, read_table, stored, uniform, with_row_key
 
 BUCKETS = 4096
 
@@ -35,12 +35,12 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
         F.least(cap * F.col("source_size"), F.col("level") * F.col("weight")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: float = 3.0,
-                seed: int = 17) -> DataFrame:
+def count_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: float = 3.0,
+                 seed: int = 17) -> DataFrame:
     """How many copies of each document a mix with the target weights takes.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``. Returns one row per input row:
-    ``doc_id``, ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken``
+    ``doc_id``, ``mark`` (a hash of the text), ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken``
     (``copies * size``).
 
     A source that must give f times its words gives floor(f) whole copies of every document;
@@ -55,7 +55,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: floa
     """
     text = F.coalesce("text", F.lit(""))
     rows = stored(docs.select(
-        "doc_id", "source", F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
+        "doc_id", F.xxhash64("text").alias("mark"), "source", F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
         uniform(F.lit(seed), F.col("doc_id"), F.col("text")).alias("u"),
         F.monotonically_increasing_id().alias("row")), "mix-sizes")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -101,10 +101,23 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: floa
     copies = (F.col("whole") + F.col("extra").cast("long")
               + F.coalesce((F.col("row") == F.col("filler")).cast("long"), F.lit(0)))
     return (with_plan(chosen, fillers).withColumn("copies", copies.cast("long"))
-            .select("doc_id", "size", "source_size", "target", "copies",
+            .select("doc_id", "mark", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))
 
 
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: float = 3.0) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as ``count_copies`` takes it.
+
+    Rows with the same id and text share their copies.
+    """
+    counts = (count_copies(docs, weights, cap).groupBy(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("_id"), F.col("mark").alias("_mark"))
+        .agg(F.sum("copies").alias("_copies")).filter("_copies > 0"))
+    return (with_row_key(docs).dropDuplicates(["_id", "_mark"]).join(counts, ["_id", "_mark"])
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select(*docs.columns))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all documents with source weights 1, 2, 3 in turn; no document is used over 3 times."""
-    return mix_sources(read_table(spark, data_dir, "documents"))
+    return count_copies(read_table(spark, data_dir, "documents"))

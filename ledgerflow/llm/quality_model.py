@@ -18,7 +18,7 @@ from ledgerflow.llm.common import read_table, text_chunks
 from ledgerflow.llm.repeats import text_bytes
 
 PASSAGE = 512
-#: Most labelled documents that one fit reads, and the bytes of each that it sees at most.
+#: Most labelled documents that one fit reads.
 SAMPLE = 6000
 HIDDEN = 24
 GATE = 12
@@ -46,8 +46,8 @@ def encode_passages(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Features of all passages, and where each text's passages begin; every text has one.
 
     A passage is ``PASSAGE`` bytes long, the last one shorter. Its features are the shares of
-    byte-class pairs, the share of 16-byte strings that the text had before, the share of
-    blanks that follow a repeated word end, and the logarithm of the text's length.
+    byte-class pairs, the share of words whose next 16 bytes the text had before, the number of
+    words, and the logarithm of the text's length.
     """
     data, begins = text_bytes(text)
     sizes = np.diff(begins)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import read_table, stored, text_chunks
+from ledgerflow.llm.common import read_table, stored, text_chunks, with_row_key
 
 LENGTH = 400
 GRAM = 32
@@ -248,8 +248,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> Da
     half are dropped from ``text``, not from the digest. A NULL text counts as empty and stays
     NULL. Equal rows are copies of each other, so both lose their text if it is long enough.
     """
-    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))) \
-                .withColumn("_mark", F.xxhash64("text"))
+    named = with_row_key(docs)
     texts = named.select(F.col("_id").alias("id"), F.col("_mark").alias("mark"), "text")
     spans = repeated_spans(texts, length, crowd).select(
         F.col("id").alias("_id"), F.col("mark").alias("_mark"), F.col("spans").alias("_spans"))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import read_table, stored, words
+from ledgerflow.llm.common import read_table, stored, with_row_key, words
 from ledgerflow.llm.components import components
 
 BITS = 64
@@ -159,14 +159,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3, crowd: int = CROWD)
     return links.filter("b IS NOT NULL").union(crowd_links(crowded, max_bits))
 
 
-def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3,
-                   crowd: int = CROWD) -> DataFrame:
-    """Every row's ``doc_id``, ``fingerprint`` and ``component_id``.
-
-    Fingerprints at most ``max_bits`` bits apart link; a component's id is its smallest
-    ``doc_id``. Equal fingerprints are one node, so thousands of copies cost one. Rows with a
-    NULL id belong to their component but never name it.
-    """
+def named_groups(docs: DataFrame, shingle: int, max_bits: int, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, fp)`` of every row, and ``(fp, component_id)`` of every fingerprint."""
     signed = stored(fingerprints(docs, shingle), "simhash-prints")
     # Each fingerprint becomes 64 index rows: keep them spread over all tasks.
     spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -175,11 +169,34 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3,
     rooted = stored(firsts.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
                     .withColumn("root", F.coalesce("root", "fp")), "simhash-roots")
     names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(names, "root").select("fp", "component_id")
+    return signed, rooted.join(names, "root").select("fp", "component_id")
+
+
+def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3,
+                   crowd: int = CROWD) -> DataFrame:
+    """Every row's ``doc_id``, ``fingerprint`` and ``component_id``.
+
+    Fingerprints at most ``max_bits`` bits apart link; a component's id is its smallest
+    ``doc_id``. Equal fingerprints are one node, so thousands of copies cost one. Rows with a
+    NULL id belong to their component but never name it.
+    """
+    signed, named = named_groups(docs, shingle, max_bits, crowd)
     return signed.join(named, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group, the one that names it.
+
+    Rows that repeat that id are dropped too. A group in which no row has an id is kept whole.
+    """
+    signed, named = named_groups(docs, shingle, max_bits, CROWD)
+    kept = named.select(F.col("component_id").alias("_id")).filter("_id IS NOT NULL").distinct()
+    nameless = signed.filter("doc_id IS NULL").join(named.filter("component_id IS NULL"), "fp").limit(1).count()
+    first = (with_row_key(docs).join(kept, "_id", "left_semi").dropDuplicates(["_id"]).drop("_id", "_mark"))
+    return first.unionByName(docs.filter("doc_id IS NULL")) if nameless else first
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, at most three bits apart."""
     return simhash_groups(read_table(spark, data_dir, "documents"))
