@@ -241,7 +241,7 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2) -> DataFr
     """
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model_path)
-        for part in text_chunks(batches, limit=3 << 20):
+        for part in text_chunks(batches, limit=5 << 20):
             key = (pc.fill_null(part.column("doc_id"), -1).to_numpy().astype(np.uint64) + np.uint64(1)) * FACTOR
             rows = []
             for doc, text, found in zip(part.column("doc_id").to_pylist(), part.column("text"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.common import read_table, stored, text_chunks, with_row_key
 
 LENGTH = 400
-GRAM = 32
+GRAM = 64
 CROWD = 100_000
 BATCH = 10_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -200,8 +200,10 @@ def shared_strings(windows: DataFrame, length: int, crowd: int) -> DataFrame:
     return sorted_suffixes.mapInArrow(compare, kind).union(crowded)
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
-    """``(id, mark, spans)``: begin and end of the repeated stretches of each text.
+def repeated_spans(texts: DataFrame, placed: DataFrame, length: int, crowd: int) -> DataFrame:
+    """``(id, mark, spans)``: begin and end of the repeated stretches of ``texts(id, mark, text)``.
+
+    ``placed`` holds the same rows, already partitioned by ``id`` and ``mark``.
 
     Contexts that occur twice as a whole are settled by counting. Only where anchors begin
     alike but their contexts differ, at the edges of repeated stretches, are the bytes fetched
@@ -216,7 +218,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, crowd: int = CROWD) -
               .agg(F.collect_list(F.struct("context", "gram", "alike", "at.pos", "at.before", "at.after"))
                    .alias("wanted")))
     place = F.col("w.pos") - F.col("w.before") + 1
-    raw = texts.dropDuplicates(["id", "mark"]).join(wanted, ["id", "mark"]).select(
+    raw = placed.dropDuplicates(["id", "mark"]).join(wanted, ["id", "mark"]).select(
         F.col("text").cast("binary").alias("raw"), F.explode("wanted").alias("w"))
     windows = raw.select(
         "w.context", "w.gram", "w.alike", "w.before", "w.after",
@@ -248,13 +250,18 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> Da
     half are dropped from ``text``, not from the digest. A NULL text counts as empty and stays
     NULL. Equal rows are copies of each other, so both lose their text if it is long enough.
     """
-    named = with_row_key(docs)
-    texts = named.select(F.col("_id").alias("id"), F.col("_mark").alias("mark"), "text")
-    spans = repeated_spans(texts, length, crowd).select(
-        F.col("id").alias("_id"), F.col("mark").alias("_mark"), F.col("spans").alias("_spans"))
     extra = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
              "kept_sha256": pa.string()}
-    joined = named.drop(*extra).join(spans, ["_id", "_mark"], "left").drop("_id", "_mark")
+    named = with_row_key(docs).drop("doc_id", *extra)
+    # The texts are moved once: both joins below read the same exchange.
+    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = named.repartition(spread, "_id", "_mark")
+    keys = [F.col("_id").alias("id"), F.col("_mark").alias("mark")]
+    spans = repeated_spans(named.select(*keys, "text"), placed.select(*keys, "text"), length, crowd)
+    joined = (placed.join(spans.select(F.col("id").alias("_id"), F.col("mark").alias("_mark"),
+                                       F.col("spans").alias("_spans")), ["_id", "_mark"], "left")
+              .withColumn("doc_id", F.nullif("_id", F.lit(-(1 << 63))))
+              .select(*[c for c in docs.columns if c not in extra], "_spans"))
     names = [c for c in joined.columns if c != "_spans"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
