@@ -32,6 +32,7 @@ LAYOUT = {
     "parquet.enable.dictionary#n_tokens": "false",
 }
 MARK = "\x01"
+SPECIAL = "<|"  # begins the texts of special tokens, which are matched as written
 CACHED_WORDS = 700_000
 
 
@@ -74,7 +75,7 @@ class WordEncoder:
         for word in words:
             if word not in known:
                 stem = word.rstrip(string.punctuation)
-                if stem != word and stem and stem[-1].isalnum():
+                if stem != word and stem and stem[-1].isalnum() and SPECIAL not in word:
                     split[word] = stem, word[len(stem):]
                     new.update((part, None) for part in split[word] if part not in known)
                 else:
@@ -86,7 +87,8 @@ class WordEncoder:
     def encode(self, text: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows in order, each row closed by ``end_id``, and each row's length."""
         flat, begins = split_words(text)
-        coded = pc.ascii_lower(flat).dictionary_encode()
+        special = pc.match_substring(flat, SPECIAL)
+        coded = pc.if_else(special, flat, pc.ascii_lower(flat)).dictionary_encode()
         pieces = [*self._word_ids(coded.dictionary.to_pylist()), np.int32(end_id).tobytes()]
         size = np.array([len(p) for p in pieces]) // 4
         start = np.cumsum(size) - size
