@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import MONEY, money_sum, money_sum_over
+from ledgerflow.functions.money import MONEY, exact_part, money_sum, money_sum_over
 from ledgerflow.functions.text import direction, direction_or_other, signed_amount
 from ledgerflow.functions.time import (
     date_key, instant, iso_day_of_week, strict_iso_date, utc_day, utc_month_text,
@@ -137,31 +137,31 @@ def _signed(clean_tx: DataFrame) -> DataFrame:
 def account_running_balance(clean_tx: DataFrame) -> DataFrame:
     """Each transaction with its account's cumulative signed amount up to and including it.
 
-    A prefix sum in two levels: rows are windowed per (account, day), which yields both the
-    running sum inside the day and the day's total; the day totals (one row per active day)
-    then give each day's carry-in through a window over days. The hottest account is thus
-    spread over its active days, and both branches share one shuffle of the ledger.
+    A prefix sum in two levels: totals per (account, hour), aggregated before the shuffle, give
+    each hour what came before it through a window over hours; rows are then windowed inside
+    their hour only.
     """
     rows = _signed(clean_tx)
-    per_day = Window.partitionBy("account_id", "day")
-    within = per_day.orderBy(
+    # An hour is short enough to spread the busiest account over many tasks. Both levels add up
+    # exact decimals and, beside them, what these cannot hold.
+    parts = {"exact": exact_part(F.col("signed_amount")),
+             "rest": F.col("signed_amount") - F.coalesce(
+                 exact_part(F.col("signed_amount")).cast("double"), F.lit(0.0))}
+    sliced = rows.withColumn("slice", F.floor(F.unix_seconds("transaction_date") / 3600))
+    totals = sliced.groupBy("account_id", "slice").agg(*[F.sum(v).alias(k) for k, v in parts.items()])
+    before = Window.partitionBy("account_id").orderBy("slice").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = totals.select("account_id", "slice",
+                          *[F.sum(k).over(before).alias("earlier_" + k) for k in parts])
+    within = Window.partitionBy("account_id", "slice").orderBy(
         F.col("transaction_date").asc(), F.col("transaction_id").asc_nulls_last()
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Sums stay exact decimals until the end, so the two levels add up to the same total a
-    # single running sum would give.
-    exact = F.col("signed_amount").cast(MONEY)
-    ranked = (rows.withColumn("in_day", F.sum(exact).over(within))
-              .withColumn("day_total", F.sum(exact).over(per_day)))
-    day_totals = ranked.select("account_id", "day", "day_total").dropDuplicates(["account_id", "day"])
-    before = Window.partitionBy("account_id").orderBy("day").rowsBetween(
-        Window.unboundedPreceding, -1)
-    carry = day_totals.select("account_id", "day",
-                              F.coalesce(F.sum("day_total").over(before),
-                                         F.lit(0).cast(MONEY)).alias("carry_in"))
-    return (ranked.join(carry, ["account_id", "day"])
+    running = [F.coalesce(F.col("earlier_" + k), F.lit(0).cast(MONEY if k == "exact" else "double"))
+               + F.coalesce(F.col(k), F.lit(0).cast(MONEY if k == "exact" else "double")) for k in parts]
+    return (sliced.withColumns({k: F.sum(v).over(within) for k, v in parts.items()})
+            .join(carry, ["account_id", "slice"])
             .select("transaction_id", "account_id", "transaction_date", "signed_amount",
-                    (F.col("carry_in") + F.col("in_day")).cast(MONEY).cast("double")
-                    .alias("running_net")))
+                    (running[0].cast("double") + running[1]).alias("running_net")))
 
 
 def rolling_7day_account_flow(clean_tx: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import cleaning, marts
-from ledgerflow.sources import tables
+from ledgerflow.session import fresh_work_dir
+from ledgerflow.sources import tables, versions
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,20 @@ def daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.daily_movements(clean_transactions(spark, data_dir))
 
 
+def write_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the customer 360 table as a new version and return what is stored."""
+    path = fresh_work_dir(spark, "gold_customer_360")
+    versions.write_version(customer_360(spark, data_dir), path)
+    return versions.read_version(spark, path)
+
+
+def write_daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily movements table as a new version and return what is stored, by day."""
+    path = fresh_work_dir(spark, "gold_daily_movements")
+    versions.write_version(daily_movements(spark, data_dir), path)
+    return versions.read_version(spark, path).orderBy("movement_date", "transaction_type")
+
+
 def daily_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five daily movement rows by day, then type."""
     return marts.daily_preview(marts.daily_movements(clean_transactions(spark, data_dir),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +32,12 @@ def ingest_all(spark: SparkSession, sources: dict[str, str], bronze_root: str) -
             report.append((entity, "skipped", None))
             continue
         try:
-            n = ingest_table(spark, src, entity, f"{bronze_root}/{entity}")
-        except Exception:
+            landing.read_landing(spark, src, S.LANDING_SCHEMAS[entity]).limit(1).count()
+        except PySparkException:
             report.append((entity, "skipped", None))
             continue
-        report.append((entity, "ok", n))
+        # The source can be read, so whatever fails now is a fault to raise, not to skip.
+        report.append((entity, "ok", ingest_table(spark, src, entity, f"{bronze_root}/{entity}")))
     return spark.createDataFrame(report, "table_name string, status string, row_count long")
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerflow.sources import fs
 
 VERSION_PREFIX = "version="
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 class VersionError(LookupError):
@@ -131,11 +132,11 @@ def import_log(log: DataFrame, path: str) -> None:
     data_cols = [c for c in log.columns if c not in ("version", "committed_at", "operation")]
     log.select("version", *data_cols).write.partitionBy("version").parquet(path)
     meta = (log.groupBy("version")
-            .agg(F.min("committed_at").alias("committed_at"), F.min("operation").alias("operation"))
+            .agg(F.unix_micros(F.min("committed_at")).alias("committed_at"), F.min("operation").alias("operation"))
             .orderBy("version").collect())
     for m in meta:
         info = {"version": int(m["version"]), "operation": m["operation"],
-                "committed_at": m["committed_at"].replace(tzinfo=dt.timezone.utc).isoformat()}
+                "committed_at": (EPOCH + dt.timedelta(microseconds=m["committed_at"])).isoformat()}
         fs.write_text(spark, f"{path}/_commits/{info['version']}.json", json.dumps(info))
 
 
