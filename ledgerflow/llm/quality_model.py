@@ -147,7 +147,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Att
               .orderBy(F.xxhash64("doc_id"), "label").limit(sample))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_chunks(batches):
+        for part in text_chunks(batches, limit=1 << 19):
             features, first = encode_passages(part.column("text"))
             bags = [features[a + np.unique(np.linspace(0, b - a - 1, 32).astype(int))].tobytes()
                     for a, b in zip(first[:-1], first[1:])]
@@ -169,7 +169,7 @@ def score_quality(docs: DataFrame, model: AttentionModel, column: str = "score")
     rest = docs.drop(column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_chunks(batches):
+        for part in text_chunks(batches, limit=1 << 19):
             scores = model.forward(*encode_passages(part.column("text")))["y"]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)],
                                              [*part.schema.names, column])
