@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import read_table, stored, with_row_key, words
+from ledgerflow.llm.common import read_table, stored, words
 from ledgerflow.llm.components import components
 
 BITS = 64
@@ -50,13 +50,11 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
     Only A-Z are lower-cased. A NULL text or one without words has fingerprint 0.
     """
-    def lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.set_column(1, "text", pc.ascii_lower(batch.column("text")))
-
-    lowered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        lower, "doc_id long, text string")
-    hashed = (lowered.select("doc_id", words(F.col("text")).alias("words"))
+    # Full lower-casing changes A-Z alone in a text of nothing but ASCII, and is faster.
+    text = F.col("text")
+    lowered = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
+        F.translate(text, ascii_uppercase, ascii_lowercase))
+    hashed = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), words(lowered).alias("words"))
               .select("doc_id", shingle_hashes(shingle).alias("hashes")))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,9 +189,15 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3)
     Rows that repeat that id are dropped too. A group in which no row has an id is kept whole.
     """
     signed, named = named_groups(docs, shingle, max_bits, CROWD)
-    kept = named.select(F.col("component_id").alias("_id")).filter("_id IS NOT NULL").distinct()
+    # Stored, so that its size is known: a small one is broadcast and no text is moved.
+    kept = stored(named.select(F.col("component_id").alias("doc_id")).distinct()
+                  .join(signed.groupBy("doc_id").count(), "doc_id"), "simhash-kept")
+
+    def rows_of(ids: DataFrame) -> DataFrame:
+        return docs.join(ids, docs["doc_id"].cast("long") == ids["doc_id"], "left_semi")
+
+    first = rows_of(kept.filter("count = 1")).union(rows_of(kept.filter("count > 1")).dropDuplicates(["doc_id"]))
     nameless = signed.filter("doc_id IS NULL").join(named.filter("component_id IS NULL"), "fp").limit(1).count()
-    first = (with_row_key(docs).join(kept, "_id", "left_semi").dropDuplicates(["_id"]).drop("_id", "_mark"))
     return first.unionByName(docs.filter("doc_id IS NULL")) if nameless else first
 
 
