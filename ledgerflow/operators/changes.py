@@ -18,9 +18,10 @@ class DuplicateSourceKey(ValueError):
 def newest_per_key(source: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """Keep the first row per non-NULL key under ``order``; NULL-key rows are all kept."""
     w = Window.partitionBy(key).orderBy(*order)
-    ranked = source.withColumn("_change_rank", F.row_number().over(w))
-    return (ranked.filter(F.col(key).isNull() | (F.col("_change_rank") == 1))
-                  .drop("_change_rank"))
+    ranked = source.filter(F.col(key).isNotNull()).withColumn("_change_rank", F.row_number().over(w))
+    # NULL keys stay out of the window, where all of them would meet in one task.
+    return (ranked.filter(F.col("_change_rank") == 1).drop("_change_rank")
+            .union(source.filter(F.col(key).isNull())))
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str, update_columns: Sequence[str],

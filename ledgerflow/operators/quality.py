@@ -156,7 +156,9 @@ def late_arrival_report(raw_tx: DataFrame) -> DataFrame:
 def change_batch_issues(changes: DataFrame) -> DataFrame:
     """Flag change rows with a NULL key, a key superseded within its batch, or a bad email."""
     from pyspark.sql import Window
-    w = Window.partitionBy("batch_no", "customer_id").orderBy(
+    # NULL keys need no rank; the change id spreads them over all tasks.
+    spread = F.when(F.col("customer_id").isNull(), F.col("change_id"))
+    w = Window.partitionBy("batch_no", "customer_id", spread).orderBy(
         F.col("changed_at").desc_nulls_last(), F.col("change_id").desc_nulls_last())
     rank = F.row_number().over(w)
     email_ok = has_at_sign(normalise_email(F.col("email")))

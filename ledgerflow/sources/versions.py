@@ -47,10 +47,15 @@ def commits(spark: SparkSession, path: str) -> list[dict]:
     return sorted(found, key=lambda c: c["version"])
 
 
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed version numbers in ascending order, from one folder listing."""
+    names = [f.rsplit("/", 1)[-1] for f in fs.list_files(spark, f"{path}/_commits", recursive=False)]
+    return sorted(int(n[:-len(".json")]) for n in names if n.endswith(".json") and not n.startswith("_"))
+
+
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
     """Newest committed version, or the newest below ``before`` when it is given."""
-    done = [c["version"] for c in commits(spark, path)
-            if before is None or c["version"] < before]
+    done = [v for v in committed_versions(spark, path) if before is None or v < before]
     return done[-1] if done else None
 
 
@@ -89,11 +94,11 @@ def write_counted(df: DataFrame, path: str, operation: str = "WRITE") -> tuple[i
 
 def read_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """Rows of ``version``, or of the newest committed version when it is None."""
-    done = {c["version"] for c in commits(spark, path)}
+    done = committed_versions(spark, path)
     if version is None:
         if not done:
             raise VersionError(f"{path} has no committed version")
-        version = max(done)
+        version = done[-1]
     if version not in done:
         raise VersionError(f"{path} has no committed version {version}")
     return spark.read.parquet(f"{path}/{VERSION_PREFIX}{version}")

@@ -109,7 +109,7 @@ class FirstArrivalStream:
     def compact(self, spark: SparkSession) -> None:
         """Fold the ids of all committed emitted batches into one id set, so later batches
         read one dataset of seen ids instead of one folder per earlier batch."""
-        done = [c["version"] for c in versions.commits(spark, f"{self.root}/emitted")]
+        done = versions.committed_versions(spark, f"{self.root}/emitted")
         if done:
             ids = self._seen_ids(spark, max(done) + 1)
             versions.write_version(ids.select("transaction_id"), f"{self.root}/seen_base",
@@ -279,12 +279,12 @@ class SilverStream:
 
     def compact(self, spark: SparkSession) -> None:
         """Write the current silver rows as a new base covering every committed batch."""
-        done = [c["version"] for c in versions.commits(spark, f"{self.root}/silver_log")]
+        done = versions.committed_versions(spark, f"{self.root}/silver_log")
         if done:
             versions.write_version(self.silver(spark), f"{self.root}/silver_base", "COMPACT",
                                    extra={"covers_batch": max(done)})
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        done = [c["version"] for c in versions.commits(spark, f"{self.root}/quarantine")]
+        done = versions.committed_versions(spark, f"{self.root}/quarantine")
         paths = [f"{self.root}/quarantine/{versions.VERSION_PREFIX}{v}" for v in done]
         return spark.read.parquet(*paths)

@@ -241,8 +241,17 @@ def test_history_over_own_versioned_store(spark):
         [(1, "UPDATE", 1, 1)]
 
 
-def test_landing_root_forms():
-    assert landing._uri("/tmp/a") == "file:///tmp/a"
-    assert landing._uri("file:/tmp/a") == "file:///tmp/a"
-    assert landing._uri("file:///tmp/a") == "file:///tmp/a"
-    assert landing._uri("s3://bucket/a") == "s3://bucket/a"
+def test_landing_root_forms(spark):
+    assert landing.writable_uri(spark, "/tmp/a") == "file:///tmp/a"
+    assert landing.writable_uri(spark, "file:/tmp/a") == "file:///tmp/a"
+    assert landing.writable_uri(spark, "file:///tmp/a") == "file:///tmp/a"
+    assert landing.writable_uri(spark, "s3://bucket/a") == "s3://bucket/a"
+    assert landing.writable_uri(spark, "s3a://bucket/a") == "s3://bucket/a"
+    with pytest.raises(ValueError):
+        landing.writable_uri(spark, "ftp://host/a")
+
+
+def test_null_keys_are_kept_out_of_the_newest_row_window(spark):
+    rows = spark.createDataFrame([(None, 1), (None, 1), (7, 1), (7, 2)], "k int, v int")
+    kept = changes.newest_per_key(rows, "k", [F.col("v").desc()])
+    assert sorted(map(tuple, kept.collect()), key=str) == [(7, 2), (None, 1), (None, 1)]
