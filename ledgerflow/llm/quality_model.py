@@ -63,17 +63,18 @@ def encode_passages(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     length = np.maximum(table.sum(axis=1), 1)
     features = np.zeros((first[-1], FEATURES), dtype=np.float32)
     features[:, :-3] = np.sqrt(table / length[:, None])
-    if len(data) >= 16:
-        weights = np.random.default_rng(3).integers(1, 1 << 63, 16, dtype=np.uint64) | np.uint64(1)
-        grams = sum(data[i:len(data) - 15 + i] * weights[i] for i in range(16))
-        starts = np.flatnonzero((before[:len(grams)] == 3) | (before[:len(grams)] == 4))
-        keys = grams[starts] + row[starts].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        order = np.argsort(keys, kind="stable")
-        seen = np.zeros(len(starts), dtype=bool)
-        seen[order[1:]] = np.diff(keys[order]) == 0
-        words = np.maximum(np.bincount(passage[starts], minlength=first[-1]), 1)
-        features[:, -3] = np.bincount(passage[starts], weights=seen, minlength=first[-1]) / words
-        features[:, -2] = np.minimum(words / length * 4, 2)
+    weights = np.random.default_rng(3).integers(1, 1 << 63, 16, dtype=np.uint64) | np.uint64(1)
+    padded = np.append(data, np.zeros(15, dtype=np.uint8))
+    grams = sum(padded[i:len(data) + i] * weights[i] for i in range(16))
+    inside = np.append(row[15:], np.full(min(15, len(row)), -1)) == row
+    starts = np.flatnonzero(inside & ((before == 3) | (before == 4)))
+    keys = grams[starts] + row[starts].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    order = np.argsort(keys, kind="stable")
+    seen = np.zeros(len(starts), dtype=bool)
+    seen[order[1:]] = np.diff(keys[order]) == 0
+    words = np.maximum(np.bincount(passage[starts], minlength=first[-1]), 1)
+    features[:, -3] = np.bincount(passage[starts], weights=seen, minlength=first[-1]) / words
+    features[:, -2] = np.minimum(words / length * 4, 2)
     features[:, -1] = np.repeat(np.log1p(sizes) / 10, count)
     return features, first
 

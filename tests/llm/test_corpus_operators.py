@@ -220,3 +220,23 @@ def test_empty_tables(spark, tmp_path):
                quality_model.score_quality(none, quality_model.AttentionModel()),
                vector_search.nearest(spark.createDataFrame([], "id long, v array<long>"), F.lit(True))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rows = spark.createDataFrame(
+        [(4, "one two three four five", 1), (2, "one two three four five", 2), (2, "one two three four five", 2),
+         (9, "Über other WORDS stand here", 3), (None, "über other words stand here", 4),
+         (None, "a text whose only row has no id", 5)], "doc_id long, text string, _id int")
+    kept = simhash.keep_one_of_each_group(rows)
+    assert kept.columns == rows.columns
+    found = [(r.doc_id, r._id) for r in kept.collect()]
+    assert sorted(x for x in found if x[0] is not None) == [(2, 2), (9, 3)]
+    assert (None, 5) in found
+
+
+def test_passage_features_do_not_depend_on_other_texts():
+    texts = ["the same words again, the same words again", "short", "", "more words, more words, more"]
+    together, first = quality_model.encode_passages(pa.array(texts))
+    for i, text in enumerate(texts):
+        alone, _ = quality_model.encode_passages(pa.array([text]))
+        assert np.array_equal(alone, together[first[i]:first[i + 1]])
