@@ -25,6 +25,8 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Unbroken runs of bytes are cut into units of this length; no piece crosses a cut.
 UNIT = 256
 TILT = 2.5
+#: The top 18 bits of a code tell most strings that are no piece.
+HINT = np.uint64(64 - 18)
 
 
 def noise(key: np.ndarray, draw: int, step: np.ndarray) -> np.ndarray:
@@ -56,7 +58,9 @@ class Pieces:
                 self.ids.append(i)
         self.text = pa.array(texts, pa.binary())
         weight = np.array([1e-6 if model.is_byte(i) else 1 / (n + 10) for n, i in enumerate(self.ids)])
-        self.ids, self.log_p = np.array(self.ids), np.log(weight / weight.sum())
+        self.ids = np.array(self.ids)
+        # Tilted by length, so that sums over whole segmentations stay within range.
+        self.weight = weight / weight.sum() * np.exp(TILT * np.array([len(texts[i]) for i in self.ids]))
         by_length: dict[int, dict[int, int]] = {}
         for n, i in enumerate(self.ids):
             code = sum((b + 1) * pow(int(FACTOR), k, 1 << 64) for k, b in enumerate(texts[i])) % (1 << 64)
@@ -65,7 +69,9 @@ class Pieces:
         for length, rows in sorted(by_length.items()):
             codes = np.array(list(rows), dtype=np.uint64)
             order = np.argsort(codes, kind="stable")
-            self.tables[length] = codes[order], np.array(list(rows.values()))[order]
+            hint = np.zeros(1 << 18, dtype=bool)
+            hint[codes >> HINT] = True
+            self.tables[length] = codes[order], np.array(list(rows.values()))[order], hint
 
 
 @functools.lru_cache(maxsize=1)
@@ -81,43 +87,45 @@ class Lattice:
     """
 
     def __init__(self, pieces: Pieces, data: np.ndarray, begins: np.ndarray):
-        n = len(data)
-        left = np.repeat(begins[1:], np.diff(begins)) - np.arange(n)
+        n, units = len(data), len(begins) - 1
+        unit = np.repeat(np.arange(units), np.diff(begins))
+        left = begins[1:][unit] - np.arange(n)
         sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(FACTOR, max(n, 1))[:n], out=sums[1:])
         back = powers(np.uint64(pow(int(FACTOR), -1, 1 << 64)), max(n, 1))
         found = []
-        for length, (codes, which) in pieces.tables.items():
-            at = np.flatnonzero(left >= length)
-            if len(at):
-                code = (sums[at + length] - sums[at]) * back[at]
-                place = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
-                hit = codes[place] == code
-                found.append((at[hit], np.full(hit.sum(), length), which[place[hit]]))
+        at = np.arange(n)
+        for length, (codes, which, hint) in pieces.tables.items():
+            at = at[left[at] >= length]
+            code = (sums[at + length] - sums[at]) * back[at]
+            maybe = np.flatnonzero(hint[code >> HINT])
+            code = code[maybe]
+            place = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
+            hit = codes[place] == code
+            found.append((at[maybe[hit]], np.full(hit.sum(), length), which[place[hit]]))
         begin, length, piece = (np.concatenate(x) for x in zip(*found))
-        # Backward sums of all continuations, tilted by length to stay within range.
-        value = np.zeros(n + 1)
-        weight = np.exp(pieces.log_p[piece] + TILT * length)
-        distance = left[begin]
-        order = np.argsort(distance.astype(np.uint16), kind="stable")
-        stops = np.searchsorted(distance[order], np.arange(1, distance.max() + 2))
-        gain = np.zeros(len(begin))
+        # Backward sums of all continuations. A unit has one place more than bytes: its end.
+        distance = left[begin].astype(np.uint16)
+        order = np.argsort(distance, kind="stable")
+        begin, length, piece, distance = begin[order], length[order], piece[order], distance[order]
+        source = begin + unit[begin]
+        target, weight, gain = source + length, pieces.weight[piece], np.zeros(len(begin))
+        value = np.zeros(n + units)
+        value[begins[1:] + np.arange(units)] = 1.0
+        stops = np.searchsorted(distance, np.arange(1, UNIT + 2))
         for a, b in zip(stops[:-1], stops[1:]):
-            own = order[a:b]
-            after = np.where(length[own] == distance[own], 1.0, value[np.minimum(begin[own] + length[own], n)])
-            gain[own] = weight[own] * after
-            np.add.at(value, begin[own], gain[own])
-        share = gain / value[begin]
+            gain[a:b] = weight[a:b] * value[target[a:b]]
+            np.add.at(value, source[a:b], gain[a:b])
+        share = gain / value[source]
         order = np.argsort(begin + (1 - share) / 2)  # the likeliest edge comes first
         self.begin, self.length, self.piece, self.share = begin[order], length[order], piece[order], share[order]
         total = np.cumsum(self.share)
-        self.first = np.searchsorted(self.begin, np.arange(n + 1))
+        self.first = np.append(0, np.cumsum(np.bincount(self.begin, minlength=n)))
         base = np.append(0.0, total)[self.first[self.begin]]
         self.until = self.begin + np.minimum(total - base, 1.0)
         self.until[self.first[1:] - 1] = self.begin[self.first[1:] - 1] + 1.0
-        self.end = np.repeat(begins[1:], np.diff(begins))
         self.log_share = np.log(self.share)
-        self.closes = self.begin + self.length == self.end[self.begin]
+        self.closes = self.length == left[self.begin]
 
     def walk(self, start: np.ndarray, key: np.ndarray, draw: int, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw a path from each ``start`` to its unit's end: the edges, and whose they are."""
@@ -168,12 +176,10 @@ def sample_chunk(pieces: Pieces, text: pa.Array, key: np.ndarray, k: int) -> lis
     """For each text, up to ``k`` tuples (piece ids, log-probability, noisy score, inclusion)."""
     spaced = pc.split_pattern(pc.binary_join_element_wise(" ", pc.fill_null(text, ""), ""), " ")
     offsets = spaced.offsets.to_numpy()
-    words = spaced.values.to_numpy(zero_copy_only=False)
-    first = np.zeros(len(words), dtype=bool)
+    first = np.zeros(len(spaced.values), dtype=bool)
     first[offsets[:-1]] = True
     row = np.repeat(np.arange(len(text)), np.diff(offsets))[~first]
-    marked = pa.array(words[~first], pa.string())
-    marked = pc.binary_join_element_wise(" ", marked, "").cast(pa.binary())
+    marked = pc.binary_join_element_wise(" ", spaced.values.filter(pa.array(~first)), "").cast(pa.binary())
     long = pc.binary_length(marked).to_numpy() > UNIT
     if long.any():
         cut = [[w[i:i + UNIT] for i in range(0, len(w), UNIT)] for w in marked.to_pylist()]
@@ -223,10 +229,11 @@ def sample_chunk(pieces: Pieces, text: pa.Array, key: np.ndarray, k: int) -> lis
     return results
 
 
-def decode(pieces: Pieces, ids: np.ndarray) -> bytes:
-    """The text of a list of piece ids, without the blank that stands before every text."""
-    data, _ = text_bytes(pieces.text.take(pa.array(ids)))
-    return data.tobytes()[1:]
+def decode(pieces: Pieces, ids: list[np.ndarray]) -> list[bytes]:
+    """The text of each list of piece ids, without the blank that stands before every text."""
+    data, begins = text_bytes(pieces.text.take(pa.array(np.concatenate(ids))))
+    stops = begins[np.cumsum([0, *map(len, ids)])]
+    return [data[a + 1:b].tobytes() for a, b in zip(stops[:-1], stops[1:])]
 
 
 def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2) -> DataFrame:
@@ -243,11 +250,12 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2) -> DataFr
         pieces = load_pieces(model_path)
         for part in text_chunks(batches, limit=1 << 20):
             key = (pc.fill_null(part.column("doc_id"), -1).to_numpy().astype(np.uint64) + np.uint64(1)) * FACTOR
+            samples = sample_chunk(pieces, part.column("text"), key, k)
+            texts = iter(decode(pieces, [ids for found in samples for ids, *_ in found]))
             rows = []
-            for doc, text, found in zip(part.column("doc_id").to_pylist(), part.column("text"),
-                                        sample_chunk(pieces, part.column("text"), key, k)):
+            for doc, text, found in zip(part.column("doc_id").to_pylist(), part.column("text"), samples):
                 raw = text.as_buffer().to_pybytes() if text.is_valid else b""
-                rows += [(doc, n + 1, ids.astype(np.int32), len(ids), log_p, score, inclusion, decode(pieces, ids) == raw)
+                rows += [(doc, n + 1, ids.astype(np.int32), len(ids), log_p, score, inclusion, next(texts) == raw)
                          for n, (ids, log_p, score, inclusion) in enumerate(found)]
             kinds = [pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.bool_()]
             yield pa.RecordBatch.from_arrays(

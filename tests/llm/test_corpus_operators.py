@@ -145,7 +145,7 @@ def test_segmentations_are_distinct_exact_and_drawn_without_replacement():
     keys = np.arange(len(ROWS)).astype(np.uint64) * piece_sampling.FACTOR
     for text, found in zip(texts.to_pylist(), piece_sampling.sample_chunk(pieces, texts, keys, 3)):
         assert len({tuple(ids) for ids, *_ in found}) == len(found)
-        assert all(piece_sampling.decode(pieces, ids) == (text or "").encode() for ids, *_ in found)
+        assert set(piece_sampling.decode(pieces, [ids for ids, *_ in found])) == {(text or "").encode()}
         assert [f[2] for f in found] == sorted((f[2] for f in found), reverse=True)
     many = piece_sampling.sample_chunk(pieces, pa.array(["ri"] * 4000), np.arange(4000).astype(np.uint64) * piece_sampling.FACTOR, 2)
     first = Counter(tuple(f[0][0]) for f in many)
