@@ -22,9 +22,8 @@ from ledgerflow.llm.common import read_table, text_chunks
 from ledgerflow.llm.repeats import powers, text_bytes
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-#: Unbroken runs of bytes are cut into units of this length; no piece crosses a cut.
-UNIT = 256
-TILT = 2.5
+#: Random numbers set aside for each unit of a text.
+TURNS = 1 << 32
 #: The top 18 bits of a code tell most strings that are no piece.
 HINT = np.uint64(64 - 18)
 
@@ -59,8 +58,7 @@ class Pieces:
         self.text = pa.array(texts, pa.binary())
         weight = np.array([1e-6 if model.is_byte(i) else 1 / (n + 10) for n, i in enumerate(self.ids)])
         self.ids = np.array(self.ids)
-        # Tilted by length, so that sums over whole segmentations stay within range.
-        self.weight = weight / weight.sum() * np.exp(TILT * np.array([len(texts[i]) for i in self.ids]))
+        self.log_weight = np.log(weight / weight.sum())
         by_length: dict[int, dict[int, int]] = {}
         for n, i in enumerate(self.ids):
             code = sum((b + 1) * pow(int(FACTOR), k, 1 << 64) for k, b in enumerate(texts[i])) % (1 << 64)
@@ -80,7 +78,7 @@ def load_pieces(model_path: str) -> Pieces:
 
 
 class Lattice:
-    """All segmentations of the distinct units ``data[begins[i]:begins[i + 1]]``.
+    """All segmentations of the distinct units ``data[begins[i]:begins[i + 1]]``, however long.
 
     ``edge`` arrays are sorted by their begin; ``share`` is the chance to go on with an edge
     from its begin, given everything that may follow.
@@ -104,19 +102,24 @@ class Lattice:
             hit = codes[place] == code
             found.append((at[maybe[hit]], np.full(hit.sum(), length), which[place[hit]]))
         begin, length, piece = (np.concatenate(x) for x in zip(*found))
-        # Backward sums of all continuations. A unit has one place more than bytes: its end.
-        distance = left[begin].astype(np.uint16)
-        order = np.argsort(distance, kind="stable")
-        begin, length, piece, distance = begin[order], length[order], piece[order], distance[order]
+        # Backward sums of all continuations, as logarithms: those of a long unit leave the range
+        # of a float. A unit has one place more than bytes: its end.
+        order = np.argsort(begin, kind="stable")
+        distance = left[begin[order]]
+        order = order[np.argsort(distance.astype(np.min_scalar_type(int(left.max(initial=0)))), kind="stable")]
+        begin, length, piece = begin[order], length[order], piece[order]
         source = begin + unit[begin]
-        target, weight, gain = source + length, pieces.weight[piece], np.zeros(len(begin))
+        target, gain = source + length, pieces.log_weight[piece]
         value = np.zeros(n + units)
-        value[begins[1:] + np.arange(units)] = 1.0
-        stops = np.searchsorted(distance, np.arange(1, UNIT + 2))
-        for a, b in zip(stops[:-1], stops[1:]):
-            gain[a:b] = weight[a:b] * value[target[a:b]]
-            np.add.at(value, source[a:b], gain[a:b])
-        share = gain / value[source]
+        heads = np.flatnonzero(np.diff(source, prepend=-1))
+        stops = np.append(np.flatnonzero(np.diff(left[begin[heads]], prepend=0)), len(heads))
+        edges = np.append(heads, len(begin))
+        for i, j in zip(stops[:-1], stops[1:]):
+            a, b = edges[i], edges[j]
+            gain[a:b] += value[target[a:b]]
+            value[source[heads[i:j]]] = np.logaddexp.reduceat(gain[a:b], heads[i:j] - a)
+        log_share = gain - value[source]
+        share = np.exp(log_share)
         order = np.argsort(begin + (1 - share) / 2)  # the likeliest edge comes first
         self.begin, self.length, self.piece, self.share = begin[order], length[order], piece[order], share[order]
         total = np.cumsum(self.share)
@@ -124,7 +127,7 @@ class Lattice:
         base = np.append(0.0, total)[self.first[self.begin]]
         self.until = self.begin + np.minimum(total - base, 1.0)
         self.until[self.first[1:] - 1] = self.begin[self.first[1:] - 1] + 1.0
-        self.log_share = np.log(self.share)
+        self.log_share = log_share[order]
         self.closes = self.length == left[self.begin]
 
     def walk(self, start: np.ndarray, key: np.ndarray, draw: int, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +135,7 @@ class Lattice:
         edges, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         who, at, turn = np.arange(len(start)), start.copy(), 0
         while len(who):
-            u = noise(key[who], draw, step[who] * UNIT + turn)
+            u = noise(key[who], draw, step[who] * TURNS + turn)
             edge = self.first[at]
             other = np.flatnonzero(u >= self.share[edge])
             edge[other] = np.searchsorted(self.until, at[other] + u[other])
@@ -180,10 +183,6 @@ def sample_chunk(pieces: Pieces, text: pa.Array, key: np.ndarray, k: int) -> lis
     first[offsets[:-1]] = True
     row = np.repeat(np.arange(len(text)), np.diff(offsets))[~first]
     marked = pc.binary_join_element_wise(" ", spaced.values.filter(pa.array(~first)), "").cast(pa.binary())
-    long = pc.binary_length(marked).to_numpy() > UNIT
-    if long.any():
-        cut = [[w[i:i + UNIT] for i in range(0, len(w), UNIT)] for w in marked.to_pylist()]
-        row, marked = np.repeat(row, [len(c) for c in cut]), pa.array([x for c in cut for x in c], pa.binary())
     coded = marked.dictionary_encode()
     data, begins = text_bytes(coded.dictionary)
     lattice = Lattice(pieces, data, begins)
@@ -197,7 +196,7 @@ def sample_chunk(pieces: Pieces, text: pa.Array, key: np.ndarray, k: int) -> lis
     taken = [[(edges[stops[i]:stops[i + 1]], bounds[i])] for i in everyone]
     regions = [leave(lattice, taken[i][0][0], 0, frozenset(), bounds[i], key[i], 0, k) for i in everyone]
     for draw in range(1, k):
-        chances, turns, starts = noise(key, draw, np.full(len(text), 1 << 40)), [], []
+        chances, turns, starts = noise(key, draw, np.full(len(text), 1 << 57)), [], []
         for i in everyone[[bool(r) for r in regions]]:
             score, step, barred, old = regions[i].pop(int(np.argmax([r[0] for r in regions[i]])))
             at = lattice.begin[old[step]]

@@ -153,6 +153,19 @@ def test_segmentations_are_distinct_exact_and_drawn_without_replacement():
     assert all(abs(n / 4000 - chance[ids]) < 0.03 for ids, n in first.items())
 
 
+def test_pieces_of_a_long_unbroken_run_lie_anywhere_in_it():
+    pieces = piece_sampling.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["é" * 3000, "https://" + "station/" * 500, "\U0001f9ff" * 700]
+    keys = np.arange(3).astype(np.uint64) * piece_sampling.FACTOR
+    runs, links, signs = piece_sampling.sample_chunk(pieces, pa.array(texts), keys, 2)
+    for text, found in zip(texts, (runs, links, signs)):
+        assert all(math.isfinite(f[1]) for f in found)
+        assert piece_sampling.decode(pieces, [f[0] for f in found]) == [text.encode()] * len(found)
+    # The vocabulary has the letter, so the likeliest segmentation never breaks it into its two bytes.
+    assert not {b"\xc3", b"\xa9"} & set(pieces.text.take(pa.array(runs[0][0])).to_pylist())
+    assert len(runs) == len(links) == 2 and len(signs) == 1  # the vocabulary lacks this sign: bytes only
+
+
 def test_text_likelihood(docs):
     learn = F.col("doc_id") % 3 != 0
     tokens = [WORD.findall((r[1] or "").translate({c: c + 32 for c in range(65, 91)})) + [None] for r in ROWS]
