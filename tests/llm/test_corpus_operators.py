@@ -186,6 +186,16 @@ def test_spelling_probabilities_sum_to_at_most_one():
     assert np.exp(context_mixing.spelled(every, table, weights)).sum() < 1
 
 
+def test_contexts_of_a_large_vocabulary_rarely_share_a_slot(spark):
+    draw = random.Random(6)
+    words = sorted({"".join(draw.choices("abcdefghijklmnopqrst", k=7)) for _ in range(60_000)})
+    bits = context_mixing.slot_bits(spark.createDataFrame([(w,) for w in words], "word string"))
+    codes = np.unique(np.concatenate([c[4] for c, *_ in context_mixing.context_hashes(pa.array(words))]))
+    slots = np.concatenate([s[4] for s, *_ in context_mixing.contexts(pa.array(words), bits)])
+    assert len(np.unique(slots)) > 0.75 * len(codes) > context_mixing.SLOTS
+    assert context_mixing.slot_bits(spark.createDataFrame([("a",)], "word string")) == context_mixing.BITS
+
+
 @pytest.mark.parametrize("pivots", [1, 7])
 def test_vector_search_equals_brute_force(spark, pivots):
     draw = np.random.default_rng(2)
