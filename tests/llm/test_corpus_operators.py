@@ -180,6 +180,20 @@ def test_text_likelihood(docs):
         assert {r.train_tokens for r in got} == {total} and all(r.score < 0 for r in got)
 
 
+def test_every_language_has_word_counts_of_its_own(spark):
+    draw = random.Random(3)
+    rows = []
+    for i in range(40):
+        numbers = [draw.randint(0, 30) for _ in range(50)]
+        # The same text in seven made-up languages that share no word.
+        rows += [(7 * i + k, " ".join(f"{'abcdefg'[k]}{n:02}" for n in numbers), f"l{k}", None, None) for k in range(7)]
+    frame = spark.createDataFrame(rows, DOCUMENT)
+    for frequent in (100_000, 5):
+        scores = {r.doc_id: r.score for r in context_mixing.log_likelihood(frame, F.col("doc_id") < 210, frequent).collect()}
+        for i in range(210, 280, 7):
+            assert max(scores[i + k] for k in range(7)) - min(scores[i + k] for k in range(7)) < 0.5
+
+
 def test_spelling_probabilities_sum_to_at_most_one():
     table, weights = np.zeros((2, context_mixing.ORDERS * context_mixing.SLOTS)), np.full((6, 5), 0.2)
     every = pa.array([chr(a) for a in range(33, 127)] + [chr(a) + chr(b) for a in range(33, 127) for b in range(33, 127)])
