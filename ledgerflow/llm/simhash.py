@@ -46,7 +46,7 @@ def majority_bits(lists: pa.ListArray, block: int = 1 << 16) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``(doc_id, fp)``: the SimHash of each document's word shingles, repeats included.
+    """``(doc_id, mark, fp)``: a hash of each text, and the SimHash of its word shingles, repeats included.
 
     Only A-Z are lower-cased. A NULL text or one without words has fingerprint 0.
     """
@@ -54,16 +54,17 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     text = F.col("text")
     lowered = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
         F.translate(text, ascii_uppercase, ascii_lowercase))
-    hashed = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), words(lowered).alias("words"))
-              .select("doc_id", shingle_hashes(shingle).alias("hashes")))
+    hashed = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"),
+                          words(lowered).alias("words"))
+              .select("doc_id", "mark", shingle_hashes(shingle).alias("hashes")))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(majority_bits(batch.column("hashes")))],
-                ["doc_id", "fp"])
+                [batch.column("doc_id"), batch.column("mark"), pa.array(majority_bits(batch.column("hashes")))],
+                ["doc_id", "mark", "fp"])
 
-    return hashed.mapInArrow(sign, "doc_id long, fp long")
+    return hashed.mapInArrow(sign, "doc_id long, mark long, fp long")
 
 
 def segment_masks(max_bits: int) -> list[int]:
@@ -158,7 +159,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3, crowd: int = CROWD)
 
 
 def named_groups(docs: DataFrame, shingle: int, max_bits: int, crowd: int) -> tuple[DataFrame, DataFrame]:
-    """``(doc_id, fp)`` of every row, and ``(fp, component_id)`` of every fingerprint."""
+    """``(doc_id, mark, fp)`` of every row, and ``(fp, root, component_id)`` of every fingerprint."""
     signed = stored(fingerprints(docs, shingle), "simhash-prints")
     # Each fingerprint becomes 64 index rows: keep them spread over all tasks.
     spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -167,7 +168,7 @@ def named_groups(docs: DataFrame, shingle: int, max_bits: int, crowd: int) -> tu
     rooted = stored(firsts.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
                     .withColumn("root", F.coalesce("root", "fp")), "simhash-roots")
     names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return signed, rooted.join(names, "root").select("fp", "component_id")
+    return signed, rooted.join(names, "root").select("fp", "root", "component_id")
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3,
@@ -184,21 +185,24 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3,
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group, the one that names it.
+    """The rows of ``docs`` without near duplicates: exactly one of each group.
 
-    Rows that repeat that id are dropped too. A group in which no row has an id is kept whole.
+    It is the row with the smallest id, and of several texts with that id the one with the
+    smallest hash. Only a group in which no row has an id keeps a row without one.
     """
     signed, named = named_groups(docs, shingle, max_bits, CROWD)
+    # Summed up by fingerprint first, so that thousands of copies are one row of the join.
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "mark", "count")
+    firsts = signed.groupBy("fp", "doc_id", "mark").count().groupBy("fp").agg(F.min(row).alias("first"))
     # Stored, so that its size is known: a small one is broadcast and no text is moved.
-    kept = stored(named.select(F.col("component_id").alias("doc_id")).distinct()
-                  .join(signed.groupBy("doc_id").count(), "doc_id"), "simhash-kept")
+    kept = stored(firsts.join(named, "fp").groupBy("root").agg(F.min("first").alias("first"))
+                  .select("first.doc_id", "first.mark", "first.count"), "simhash-kept")
 
-    def rows_of(ids: DataFrame) -> DataFrame:
-        return docs.join(ids, docs["doc_id"].cast("long") == ids["doc_id"], "left_semi")
+    def rows_of(keys: DataFrame) -> DataFrame:
+        return docs.join(keys, docs["doc_id"].cast("long").eqNullSafe(keys["doc_id"])
+                         & (F.xxhash64(docs["text"]) == keys["mark"]), "left_semi")
 
-    first = rows_of(kept.filter("count = 1")).union(rows_of(kept.filter("count > 1")).dropDuplicates(["doc_id"]))
-    nameless = signed.filter("doc_id IS NULL").join(named.filter("component_id IS NULL"), "fp").limit(1).count()
-    return first.unionByName(docs.filter("doc_id IS NULL")) if nameless else first
+    return rows_of(kept.filter("count = 1")).union(rows_of(kept.filter("count > 1")).dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

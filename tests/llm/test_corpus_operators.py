@@ -271,6 +271,15 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert (None, 5) in found
 
 
+def test_every_group_keeps_one_row_whatever_its_ids(spark):
+    rows = spark.createDataFrame(
+        [(1, "one two three four five", 1), (1, "quite another text stands here", 2), (1, "Quite another text stands here", 3),
+         (None, "a text without any id", 4), (None, "A text without any id", 5), (None, "one two three four five", 6),
+         (None, None, 7), (None, None, 8)], "doc_id long, text string, n int")
+    kept = sorted(r.n for r in simhash.keep_one_of_each_group(rows).collect())
+    assert len(kept) == 4 and kept[0] == 1 and kept[1] in (2, 3) and kept[2] in (4, 5) and kept[3] in (7, 8)
+
+
 def test_passage_features_do_not_depend_on_other_texts():
     texts = ["the same words again, the same words again", "short", "", "more words, more words, more"]
     together, first = quality_model.encode_passages(pa.array(texts))
