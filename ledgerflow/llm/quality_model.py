@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import read_table, text_chunks
+from ledgerflow.llm.common import read_table, stored, text_chunks
 from ledgerflow.llm.repeats import text_bytes
 
 PASSAGE = 512
 #: Most labelled documents that one fit reads.
 SAMPLE = 6000
+#: Most passages that one fit holds in memory; longer documents mean fewer of them.
+PASSAGES = 32 * SAMPLE
 HIDDEN = 24
 GATE = 12
 
@@ -136,11 +138,11 @@ class AttentionModel:
         return self
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> AttentionModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, passages: int = PASSAGES) -> AttentionModel:
     """Learn from ``labels(doc_id, quality)`` of ``docs(doc_id, text)``.
 
-    The fit reads at most ``sample`` documents, those with the smallest hash of their id, and
-    32 passages of each, spread evenly. Rows without a text or label teach nothing; a document
+    The fit reads at most ``sample`` documents, those with the smallest hash of their id, and all
+    passages of each. If these are more than ``passages``, it uses fewer documents, at least one. Rows without a text or label teach nothing; a document
     labelled twice counts twice. Without labels the model scores every text about 0.5.
     """
     chosen = (labels.select("doc_id", F.col("quality").cast("double").alias("label"))
@@ -150,17 +152,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Att
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_chunks(batches, limit=1 << 19):
             features, first = encode_passages(part.column("text"))
-            bags = [features[a + np.unique(np.linspace(0, b - a - 1, 32).astype(int))].tobytes()
-                    for a, b in zip(first[:-1], first[1:])]
-            yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(bags, pa.binary())],
-                                             ["label", "bag"])
-
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter("text IS NOT NULL")
-            .select("label", "text").mapInArrow(encode, "label double, bag binary")
-            .orderBy(F.xxhash64("bag")).limit(sample).collect())
+            bags = [features[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(np.diff(first)), pa.array(bags, pa.binary())],
+                                             ["label", "size", "bag"])
+
+    encoded = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter("text IS NOT NULL")
+                     .select("label", "text").mapInArrow(encode, "label double, size long, bag binary")
+                     .withColumn("key", F.xxhash64("bag")), "quality-bags")
+    sizes = encoded.select("key", "size").orderBy("key").limit(sample).collect()
     model = AttentionModel()
-    if not rows:
+    if not sizes:
         return model
+    fitting = max(int(np.searchsorted(np.cumsum([r["size"] for r in sizes]), passages, side="right")), 1)
+    rows = encoded.filter(F.col("key") <= sizes[fitting - 1].key).orderBy("key").limit(fitting).collect()
     return model.fit([np.frombuffer(r.bag, np.float32).reshape(-1, FEATURES) for r in rows],
                      np.array([r.label for r in rows]))
 

@@ -237,6 +237,16 @@ def test_quality_model_ranks_held_out_junk_below_prose(spark):
     assert max(scores[i] for i in range(160, 240, 4)) < min(scores[i] for i in range(160, 240) if i % 4)
 
 
+def test_quality_fit_reads_every_passage_of_its_documents(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(quality_model.AttentionModel, "fit", lambda self, bags, labels: read.append([len(b) for b in bags]))
+    rows = spark.createDataFrame([(i, "word " * 5120, None, None, None) for i in range(6)], DOCUMENT)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, quality int")
+    for passages in (1000, 120, 1):
+        quality_model.fit_quality(rows, labels, passages=passages)
+    assert read == [[50] * 6, [50] * 2, [50]]
+
+
 def test_main_text_leaves_out_menus_notices_and_comments(spark):
     page = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><nav><ul><li><a href=a>Home</a>
       <li><a href=b>News</a></ul></nav><div class="cookie-notice"><p>We use cookies.</p></div><article><h1>Fish &amp; chips</h1>
