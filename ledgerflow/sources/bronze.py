@@ -42,6 +42,8 @@ def ingest_all(spark: SparkSession, sources: dict[str, str], bronze_root: str) -
 
 
 BATCH_PREFIX = "batch_no="
+#: Rows of a batch that one task writes; a larger batch is dealt over several.
+TASK_ROWS = 1_000_000
 
 
 def stored_batches(spark: SparkSession, path: str) -> list[int]:
@@ -64,10 +66,13 @@ def append_batches(df: DataFrame, path: str, batch_column: str = "batch_no") ->
     spark = df.sparkSession
     done = stored_batches(spark, path)
     fresh = df.filter(~F.col(batch_column).isin(done)) if done else df
-    new_batches = sorted(r[0] for r in fresh.select(batch_column).distinct().collect())
+    sizes = {r[0]: r["count"] for r in fresh.groupBy(batch_column).count().collect()}
+    new_batches = sorted(sizes)
     if not new_batches:
         return []
-    (fresh.repartition(batch_column).write.mode("overwrite")
+    large = [F.lit(x) for b, n in sizes.items() if n > TASK_ROWS for x in (b, -(-n // TASK_ROWS))]
+    shares = F.coalesce(F.create_map(*large)[F.col(batch_column)], F.lit(1)) if large else F.lit(1)
+    (fresh.repartition(batch_column, F.pmod(F.xxhash64(*fresh.columns), shares)).write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic")
           .partitionBy(batch_column).parquet(path))
     fs.write_text(spark, f"{path}/_batches/{new_batches[0]:09d}-{new_batches[-1]:09d}.json",
