@@ -20,12 +20,14 @@ def has_at_sign(email: Column) -> Column:
     return F.coalesce(email.contains("@"), F.lit(False))
 
 
-def direction(transaction_type: Column) -> Column:
-    """'credit', 'debit' or NULL for any other type.
+def type_word(transaction_type: Column) -> Column:
+    """A transaction type without outer spaces and tabs, in lower case."""
+    return F.lower(F.regexp_replace(transaction_type, r"^[ \t]+|[ \t]+$", ""))
 
-    Outer spaces and tabs are removed and case is ignored, so ``' Credit\\t'`` is a credit.
-    """
-    word = F.lower(F.regexp_replace(transaction_type, r"^[ \t]+|[ \t]+$", ""))
+
+def direction(transaction_type: Column) -> Column:
+    """'credit', 'debit' or NULL for any other type; ``' Credit\\t'`` is a credit."""
+    word = type_word(transaction_type)
     return F.when(word.isin("credit", "debit"), word)
 
 
