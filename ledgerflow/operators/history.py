@@ -156,3 +156,13 @@ def email_changes(log: DataFrame, a: int, b: int, key: str = "customer_id",
     return (per_key.filter((F.col("na") == 1) & (F.col("nb") == 1)
                            & ~F.col("x.v").eqNullSafe(F.col("y.v")))
             .select(key, F.col("x.v").alias(f"{column}_before"), F.col("y.v").alias(f"{column}_after")))
+
+
+def last_good_value(log: DataFrame, key: str, column: str, bad: str, before: int) -> DataFrame:
+    """Per non-NULL key, the value of ``column`` in the newest version below ``before`` that has
+    one other than NULL and ``bad``; the greatest if that version holds several.
+
+    One aggregate over the log, so older versions are never compared one by one.
+    """
+    good = log.filter((F.col("version") < before) & (F.col(column) != bad) & F.col(key).isNotNull())
+    return good.groupBy(key).agg(F.max(F.struct("version", column))[column].alias("good_value"))

@@ -1,4 +1,4 @@
-"""Folder listing and renames through Hadoop's FileSystem, so any cluster path works."""
+"""Folder listing, small files and clean-up through Hadoop's FileSystem, so any cluster path works."""
 
 from __future__ import annotations
 
@@ -42,18 +42,10 @@ def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[s
     return sorted(out)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs_and_path(spark, src)
-    jvm = spark.sparkContext._jvm
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: a hidden temporary file renamed into place, so
-    readers see the whole file or nothing (markers and manifests rely on this)."""
+    """Write or replace a small text file atomically: a hidden temporary file is renamed over
+    it, so readers see the old text, the new one or no file, never a part (markers and
+    manifests rely on this)."""
     import uuid
 
     fs, p = _fs_and_path(spark, path)
@@ -64,10 +56,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not commit {path}")
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    choice = spark.sparkContext._gateway.new_array(rename, 1)
+    choice[0] = rename.OVERWRITE
+    place = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    place.rename(fs.makeQualified(tmp), fs.makeQualified(p), choice)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -80,7 +74,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created itself during the same run."""
+_made: set[str] = set()
+
+
+def making(spark: SparkSession, path: str) -> str:
+    """Note that this run is about to create the folder ``path``; returns ``path``.
+
+    A folder that exists already is not noted, so ``delete_made`` will not touch it.
+    """
+    if not exists(spark, path):
+        _made.add(qualified(spark, path))
+    return path
+
+
+def delete_made(spark: SparkSession, path: str) -> bool:
+    """Delete a folder that this run created; leave any other and return False."""
+    full = qualified(spark, path)
+    if full not in _made:
+        return False
     fs, p = _fs_and_path(spark, path)
     fs.delete(p, True)
+    _made.discard(full)
+    return True

@@ -28,3 +28,7 @@ def customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "customer_versions")
+
+
+def customer_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "customer_writes")

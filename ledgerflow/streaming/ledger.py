@@ -82,11 +82,10 @@ class FirstArrivalStream:
 
     def _emitted_before(self, spark: SparkSession, batch_id: int,
                         after: int = -1) -> DataFrame | None:
-        done = [c["version"] for c in versions.commits(spark, f"{self.root}/emitted")
-                if after < c["version"] < batch_id]
-        if not done:
+        paths = [versions.data_path(f"{self.root}/emitted", c)
+                 for c in versions.commits(spark, f"{self.root}/emitted") if after < c["version"] < batch_id]
+        if not paths:
             return None
-        paths = [f"{self.root}/emitted/{versions.VERSION_PREFIX}{v}" for v in done]
         return spark.read.schema(BRONZE_TRANSACTION_SCHEMA).parquet(*paths)
 
     def _seen_ids(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
@@ -164,8 +163,9 @@ class DailyMovementStream:
 
     An entry counts once, at its first valid arrival, and only if it arrives within the
     lateness limit of its transaction date. Because the stream runs in ingestion order,
-    an id whose transaction date plus the limit lies before the current batch can never
-    count again, so the open-id state holds only the last few days of ids.
+    an id whose transaction date plus the limit lies before the current batch is dropped from
+    the open-id state, which thus holds only the last few days of ids. Such an id would count a
+    second time only if it were sent again with a later transaction date.
     """
 
     def __init__(self, root: str, lateness: dt.timedelta = LATENESS_LIMIT):
@@ -262,7 +262,7 @@ class SilverStream:
         base_info = versions.commits(spark, f"{self.root}/silver_base")
         covered = base_info[-1].get("covers_batch", -1) if base_info else -1
         base = versions.read_version(spark, f"{self.root}/silver_base") if base_info else None
-        log = [f"{self.root}/silver_log/{versions.VERSION_PREFIX}{c['version']}"
+        log = [versions.data_path(f"{self.root}/silver_log", c)
                for c in versions.commits(spark, f"{self.root}/silver_log")
                if c["version"] > covered]
         return base, log
@@ -285,6 +285,6 @@ class SilverStream:
                                    extra={"covers_batch": max(done)})
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        done = versions.committed_versions(spark, f"{self.root}/quarantine")
-        paths = [f"{self.root}/quarantine/{versions.VERSION_PREFIX}{v}" for v in done]
-        return spark.read.parquet(*paths)
+        """Every invalid arrival, repeats included, with the reason it was kept out."""
+        path = f"{self.root}/quarantine"
+        return spark.read.parquet(*[versions.data_path(path, c) for c in versions.commits(spark, path)])

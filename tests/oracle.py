@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["bank_customers", "bank_accounts", "bank_transactions", "customer_changes",
-          "customer_versions"]
+          "customer_versions", "customer_writes"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
