@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import parse_money_text
-from ledgerflow.functions.text import direction, type_word
+from ledgerflow.functions.money import money_sum, parse_money_text
+from ledgerflow.functions.text import direction, signed_amount, type_word
 from ledgerflow.functions.time import MICROS_PER_DAY
 
 
@@ -65,3 +65,18 @@ def double_bookings(clean_tx: DataFrame, days: int = 7) -> DataFrame:
                                "previous_date": F.lag("transaction_date").over(before)})
             .filter((F.col("slice") == F.col("own")) & (gap <= width))
             .select("transaction_id", "account_id", "amount", "transaction_date", "previous_id", "previous_date"))
+
+
+def posted_balances(accounts: DataFrame, clean_tx: DataFrame) -> DataFrame:
+    """``(account_id, current_balance)`` for every account in the ledger.
+
+    A known account's stated balance plus its entries since it was stated; for an unknown one the
+    sum of all its entries. Credits count up, debits down, other types not at all.
+    """
+    stated = accounts.select("account_id", "current_balance", F.col("ingestion_timestamp").alias("stated_at"))
+    entry = signed_amount(F.col("amount"), F.col("transaction_type"), F.lit(0.0))
+    later = F.col("current_balance").isNull() | (F.col("transaction_date") > F.col("stated_at"))
+    return (clean_tx.filter("account_id IS NOT NULL AND transaction_date IS NOT NULL")
+            .join(stated, "account_id", "left").groupBy("account_id").agg(
+                (F.coalesce(F.max("current_balance"), F.lit(0.0))
+                 + F.coalesce(money_sum(F.when(later, entry)), F.lit(0.0))).alias("current_balance")))

@@ -23,10 +23,13 @@ def csv_landing_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each UTC ingestion day of the ledger as a numbered batch, then read the
-    first batches back. Re-running the append stores nothing new."""
+    first batches back. The append runs twice, as after a restart; the second stores nothing."""
     path = f"{fresh_work_dir(spark, 'bronze_append')}/transactions"
     numbered = bronze.number_by_day(tables.bank_transactions(spark, data_dir))
-    bronze.append_batches(numbered.select(*S.TRANSACTION_COLUMNS, "batch_no"), path)
+    rows = numbered.select(*S.TRANSACTION_COLUMNS, "batch_no")
+    bronze.append_batches(rows, path)
+    if bronze.append_batches(rows, path):
+        raise RuntimeError(f"{path} took a stored batch a second time")
     rows = bronze.read_batches(spark, path, up_to=APPEND_READ_BATCHES)
     return rows.select(*S.TRANSACTION_COLUMNS, rows["batch_no"].cast("int").alias("batch_no"))
 

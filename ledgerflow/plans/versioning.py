@@ -8,6 +8,7 @@ Jobs that store tables write under a fresh folder below the session's
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas as S
 from ledgerflow.functions.text import signed_amount
 from ledgerflow.functions.time import date_key, instant, utc_day, utc_day_text
-from ledgerflow.operators import activity, changes, cleaning, history, marts
+from ledgerflow.operators import activity, changes, cleaning, history, marts, matching
 from ledgerflow.plans import gold, jobs
 from ledgerflow.plans.gold import (
     CLEAN_ACCOUNTS_SQL as _CA, CLEAN_CUSTOMERS_SQL as _CC, CLEAN_TRANSACTIONS_SQL as _CT,
@@ -55,6 +56,38 @@ def gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_gold(spark, f"{root}/silver", f"{root}/gold")
 
 
+def gold_run_missing_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold job, then again while silver accounts are absent: nothing is written, and the tables
+    of the first run stay current."""
+    root = fresh_work_dir(spark, "gold_run_missing_input")
+    jobs.run_silver(spark, _bronze_paths(data_dir), f"{root}/silver")
+    jobs.run_gold(spark, f"{root}/silver", f"{root}/gold")
+    absent = {"accounts": f"{root}/silver/accounts_not_delivered"}
+    second = jobs.run_gold(spark, f"{root}/silver", f"{root}/gold", on_missing="skip", silver_paths=absent)
+    current = reduce(DataFrame.union, [
+        versions.read_version(spark, f"{root}/gold/{t}").agg(F.lit(t).alias("table_name"), F.count("*").alias("current_rows"))
+        for t in ("gold_customer_360", "gold_daily_movements")])
+    return second.join(current, "table_name").select(
+        "table_name", F.when(F.col("row_count").isNull(), "skipped").otherwise("ok").alias("status"),
+        F.lit(", ".join(jobs.missing_silver(spark, absent))).alias("missing_input"),
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("rows_written"), "current_rows")
+
+
+def post_ledger(spark: SparkSession, path: str, transactions: DataFrame) -> int:
+    """Bring the account table at ``path`` up to date with the ledger, as a new version."""
+    accounts = versions.read_version(spark, path)
+    posted = matching.posted_balances(accounts, transactions)
+    return versions.write_version(changes.upsert(accounts, posted, "account_id", ["current_balance"],
+                                                 ["account_id", "current_balance"]), path, "MERGE")
+
+
+def post_ledger_to_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean accounts with their balances brought up to date by later ledger entries."""
+    path = f"{fresh_work_dir(spark, 'post_ledger_to_accounts')}/accounts"
+    versions.write_version(gold.clean_accounts(spark, data_dir).filter("account_id IS NOT NULL"), path)
+    return versions.read_version(spark, path, post_ledger(spark, path, gold.clean_transactions(spark, data_dir)))
+
+
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite a table with a narrower schema, survive an interrupted third write, and
     read the newest committed version."""
@@ -372,6 +405,28 @@ UNION ALL SELECT 'gold_daily_movements',
                                 transaction_type FROM ({_CT})))::BIGINT
 """
 
+GOLD_RUN_MISSING_INPUT_SQL = f"""
+SELECT table_name, 'skipped' AS status, 'accounts' AS missing_input, 0::BIGINT AS rows_written,
+       row_count AS current_rows
+FROM ({GOLD_RUN_SQL})
+"""
+
+_SIGNED = """CASE lower(regexp_replace(t.transaction_type, '^[ \\t]+|[ \\t]+$', '', 'g'))
+             WHEN 'credit' THEN t.amount WHEN 'debit' THEN -t.amount ELSE 0 END"""
+
+POST_LEDGER_TO_ACCOUNTS_SQL = f"""
+WITH a AS (SELECT * FROM ({_CA}) WHERE account_id IS NOT NULL),
+t AS (SELECT * FROM ({_CT}) WHERE account_id IS NOT NULL AND transaction_date IS NOT NULL)
+SELECT a.account_id, a.customer_id, a.account_type, a.current_balance + coalesce(
+         (SELECT sum({_SIGNED}) FROM t WHERE t.account_id = a.account_id
+            AND t.transaction_date > a.ingestion_timestamp), 0) AS current_balance,
+       a.opened_at, a.ingestion_timestamp, a.source_file
+FROM a
+UNION ALL
+SELECT t.account_id, NULL, NULL, sum({_SIGNED}), NULL, NULL, NULL
+FROM t WHERE t.account_id NOT IN (SELECT account_id FROM a) GROUP BY t.account_id
+"""
+
 TABLE_OVERWRITE_SQL = f"SELECT customer_id, first_name, last_name, email FROM ({_CC})"
 
 

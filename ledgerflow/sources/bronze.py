@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow import schemas as S
 from ledgerflow.sources import fs, landing
-from ledgerflow.sources.versions import write_counted
+from ledgerflow.sources.versions import write_counted, write_version
 
 
 def ingest_table(spark: SparkSession, source: str, entity: str, table_path: str) -> int:
@@ -20,6 +22,29 @@ def ingest_table(spark: SparkSession, source: str, entity: str, table_path: str)
     return write_counted(rows, table_path)[1]
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A feed as its owner declares it: table name, key column and schema of its landing files."""
+    name: str
+    key: str
+    schema: T.StructType
+
+
+def ingest_feed(spark: SparkSession, source: str, feed: Feed, bronze_root: str) -> DataFrame:
+    """Load a declared feed's landing folder as the new version of ``<bronze_root>/<name>``.
+
+    No row is dropped, whatever its values. Reports the rows written and how many lack a key.
+    """
+    if feed.key not in feed.schema.names:
+        raise ValueError(f"the key {feed.key} is not a column of {feed.name}")
+    seen = Observation(f"ingest_{feed.name}")
+    rows = landing.with_lineage(landing.read_landing(spark, source, feed.schema)).observe(
+        seen, F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col(feed.key).isNull(), 1)).alias("keyless"))
+    write_version(rows, f"{bronze_root}/{feed.name}")
+    return spark.createDataFrame([(feed.name, int(seen.get["rows"]), int(seen.get["keyless"]))],
+                                 "table_name string, row_count long, rows_without_key long")
+
+
 def ingest_all(spark: SparkSession, sources: dict[str, str], bronze_root: str) -> DataFrame:
     """Ingest each entity's landing folder into ``<bronze_root>/<entity>``.
 
@@ -47,12 +72,9 @@ TASK_ROWS = 1_000_000
 
 
 def stored_batches(spark: SparkSession, path: str) -> list[int]:
-    """Batch numbers committed to an append-only table (one manifest per append run)."""
-    out: list[int] = []
-    for f in fs.list_files(spark, f"{path}/_batches", recursive=False):
-        if f.endswith(".json") and not f.rsplit("/", 1)[-1].startswith("_"):
-            out.extend(json.loads(fs.read_text(spark, f)))
-    return sorted(set(out))
+    """Batch numbers committed to an append-only table, from the names of their markers."""
+    names = [f.rsplit("/", 1)[-1] for f in fs.list_files(spark, f"{path}/_batches", recursive=False)]
+    return sorted(int(n[:-len(".json")]) for n in names if n.endswith(".json") and not n.startswith("_"))
 
 
 def append_batches(df: DataFrame, path: str, batch_column: str = "batch_no") -> list[int]:
@@ -61,7 +83,8 @@ def append_batches(df: DataFrame, path: str, batch_column: str = "batch_no") ->
     Stored batches are never rewritten: rows of already committed batches are filtered out
     before the write, and only the new batches' folders are written (dynamic partition
     overwrite, so a batch left half-written by a failed run is replaced, not doubled).
-    The new batches are committed together by one manifest file written after the data.
+    Once the data is complete, the new batches are committed one at a time in ascending order,
+    so a crash in between leaves the first ones readable and the next run appends the others.
     """
     spark = df.sparkSession
     done = stored_batches(spark, path)
@@ -75,8 +98,8 @@ def append_batches(df: DataFrame, path: str, batch_column: str = "batch_no") ->
     (fresh.repartition(batch_column, F.pmod(F.xxhash64(*fresh.columns), shares)).write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic")
           .partitionBy(batch_column).parquet(path))
-    fs.write_text(spark, f"{path}/_batches/{new_batches[0]:09d}-{new_batches[-1]:09d}.json",
-                  json.dumps(new_batches))
+    for batch in new_batches:
+        fs.write_text(spark, f"{path}/_batches/{batch:09d}.json", json.dumps({"rows": sizes[batch]}))
     return new_batches
 
 

@@ -247,10 +247,10 @@ class SilverStream:
                    .when(amt.isNull(), F.lit("missing_amount"))
                    .when(~is_finite(amt), F.lit("non_finite_amount"))
                    .when(amt <= 0, F.lit("non_positive_amount")))
-        tagged = batch.withColumn("reject_reason", reason)
-        versions.write_version(tagged.filter(F.col("reject_reason").isNotNull()),
+        tagged = batch.withColumn("reason", reason)
+        versions.write_version(tagged.filter(F.col("reason").isNotNull()),
                                f"{self.root}/quarantine", "APPEND", version=batch_id)
-        valid = tagged.filter(F.col("reject_reason").isNull()).select(*S.TRANSACTION_COLUMNS)
+        valid = tagged.filter(F.col("reason").isNull()).select(*S.TRANSACTION_COLUMNS)
         winners = keep_survivor(valid, "transaction_id", S.TRANSACTION_SURVIVOR_ORDER)
         versions.write_version(winners, f"{self.root}/silver_log", "APPEND", version=batch_id)
 

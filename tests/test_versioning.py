@@ -7,6 +7,8 @@ from tests.oracle import assert_matches
 CASES = [
     ("silver_run", v.silver_run, v.SILVER_RUN_SQL),
     ("gold_run", v.gold_run, v.GOLD_RUN_SQL),
+    ("gold_run_missing_input", v.gold_run_missing_input, v.GOLD_RUN_MISSING_INPUT_SQL),
+    ("post_ledger_to_accounts", v.post_ledger_to_accounts, v.POST_LEDGER_TO_ACCOUNTS_SQL),
     ("table_overwrite", v.table_overwrite, v.TABLE_OVERWRITE_SQL),
     ("upsert_customers", v.upsert_customers, v.UPSERT_CUSTOMERS_SQL),
     ("upsert_literal_rows", v.upsert_literal_rows, v.UPSERT_LITERAL_ROWS_SQL),
