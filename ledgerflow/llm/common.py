@@ -64,7 +64,6 @@ def split_words(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(full), before[offsets - offsets[0]]
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_id`` and ``_mark``, equal exactly for rows with the same id and text."""
-    return (docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
-            .withColumn("_mark", F.xxhash64("text")))
+def row_key() -> list[Column]:
+    """``id`` and ``mark``, equal exactly for rows with the same ``doc_id`` and text."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("mark")]

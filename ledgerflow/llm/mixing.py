@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import WORD, read_table, stored, uniform, with_row_key
+from ledgerflow.llm.common import WORD, read_table, row_key, stored, uniform
 
 BUCKETS = 4096
 
@@ -60,15 +60,16 @@ def count_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: flo
         F.monotonically_increasing_id().alias("row")), "mix-sizes")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = stored(
-        source_targets(sizes, weights, cap)
-        .withColumn("whole", F.floor(ratio))
-        .withColumn("chance", ratio - F.col("whole"))
-        .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size")),
-        "mix-targets").withColumnRenamed("source", "of")
+    plan = (source_targets(sizes, weights, cap)
+            .withColumn("whole", F.floor(ratio))
+            .withColumn("chance", ratio - F.col("whole"))
+            .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size"))
+            .withColumnRenamed("source", "of"))
 
     def with_plan(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+        """Join one row a source. It is stored first, so that its size is known: a small table is
+        broadcast, and no source's documents meet in one task."""
+        return left.join(stored(right, "mix-by-source"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
     odds = F.col("u") / (1 - F.col("u")) * (1 - F.col("chance")) / F.col("chance")
     ranked = with_plan(rows, plan).withColumn(
@@ -111,11 +112,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: floa
     Rows with the same id and text share their copies.
     """
     counts = (count_copies(docs, weights, cap).groupBy(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("_id"), F.col("mark").alias("_mark"))
-        .agg(F.sum("copies").alias("_copies")).filter("_copies > 0"))
-    return (with_row_key(docs).dropDuplicates(["_id", "_mark"]).join(counts, ["_id", "_mark"])
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), "mark")
+        .agg(F.sum("copies").alias("copies")).filter("copies > 0"))
+    # The rows travel as one value, so none of their names can clash with those used here.
+    return (docs.select(F.struct("*").alias("doc"), *row_key()).dropDuplicates(["id", "mark"])
+            .join(counts, ["id", "mark"]).select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("doc.*"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

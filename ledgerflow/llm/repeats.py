@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import read_table, stored, text_chunks, with_row_key
+from ledgerflow.llm.common import read_table, row_key, stored, text_chunks
 
 LENGTH = 400
 GRAM = 64
-CROWD = 100_000
+CROWD = 10_000
 BATCH = 10_000
+SLICE = 500
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 CODES = np.random.default_rng(7).integers(1, 1 << 64, 256, dtype=np.uint64)
@@ -116,10 +117,12 @@ def string_hashes(windows: pa.Array, before: np.ndarray, after: np.ndarray,
     reach = length - GRAM
     data, begins = text_bytes(windows)
     sizes = np.diff(begins)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    column = np.arange(len(data)) - np.repeat(begins[:-1] + before - reach, sizes)
     codes = np.zeros((reach + length, len(sizes)), dtype=np.uint8)
-    codes[column, row] = data
+    for a in range(0, len(sizes), SLICE):  # two numbers are needed for each byte placed
+        b = min(a + SLICE, len(sizes))
+        row = np.repeat(np.arange(a, b), sizes[a:b])
+        column = np.arange(begins[a], begins[b]) - np.repeat((begins[:-1] + before - reach)[a:b], sizes[a:b])
+        codes[column, row] = data[begins[a]:begins[b]]
     weight = powers(FACTOR, length + 1)
     hashes = np.zeros(len(sizes), dtype=np.uint64)
     for j in range(length):
@@ -209,7 +212,10 @@ def repeated_spans(texts: DataFrame, placed: DataFrame, length: int, crowd: int)
     alike but their contexts differ, at the edges of repeated stretches, are the bytes fetched
     and compared.
     """
-    found = stored(anchors(texts, length), "repeat-anchors")
+    every = stored(anchors(texts, length), "repeat-anchors")
+    # Where no other anchor begins alike, no string around it can occur elsewhere.
+    often = stored(every.groupBy("gram").count().filter("count > 1").select("gram"), "repeat-grams")
+    found = stored(every.join(often, "gram", "left_semi"), "repeat-candidates")
     contexts = stored(found.groupBy("context").agg(
         F.count("*").alias("n"), F.first("gram").alias("gram"),
         F.min(F.struct("id", "mark", "pos", "before", "after")).alias("at")), "repeat-contexts")
@@ -252,22 +258,20 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> Da
     """
     extra = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
              "kept_sha256": pa.string()}
-    named = with_row_key(docs).drop("doc_id", *extra)
+    kept_names = [c for c in docs.columns if c not in extra]
+    # All but the text travels as one value, so none of its names can clash with those used here.
+    others = F.struct(*[F.col(f"`{c}`") for c in kept_names if c != "text"]).alias("others")
+    named = docs.select(others, "text", *row_key())
     # The texts are moved once: both joins below read the same exchange.
     spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = named.repartition(spread, "_id", "_mark")
-    keys = [F.col("_id").alias("id"), F.col("_mark").alias("mark")]
-    spans = repeated_spans(named.select(*keys, "text"), placed.select(*keys, "text"), length, crowd)
-    joined = (placed.join(spans.select(F.col("id").alias("_id"), F.col("mark").alias("_mark"),
-                                       F.col("spans").alias("_spans")), ["_id", "_mark"], "left")
-              .withColumn("doc_id", F.nullif("_id", F.lit(-(1 << 63))))
-              .select(*[c for c in docs.columns if c not in extra], "_spans"))
-    names = [c for c in joined.columns if c != "_spans"]
+    placed = named.repartition(spread, "id", "mark")
+    spans = repeated_spans(named.select("id", "mark", "text"), placed.select("id", "mark", "text"), length, crowd)
+    joined = placed.join(spans, ["id", "mark"], "left").select("others", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, facts = [], []
-            for text, row in zip(batch.column("text"), batch.column("_spans")):
+            for text, row in zip(batch.column("text"), batch.column("spans")):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
                 begins = ends = np.zeros(0, np.int64)
                 if row.is_valid:
@@ -278,13 +282,16 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> Da
                 kept.append(rest.decode("utf-8", "ignore") if text.is_valid else None)
                 facts.append((len(data), len(data) - len(rest), len(begins),
                               hashlib.sha256(rest).hexdigest()))
-            columns = [pa.array(kept, pa.string()) if c == "text" else batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays(
-                columns + [pa.array(v, t) for v, t in zip(zip(*facts), extra.values())],
-                [*names, *extra])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name != "_spans")
-    return joined.mapInArrow(cut, fields + ", n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+                [batch.column("others"), pa.array(kept, pa.string()),
+                 *[pa.array(v, t) for v, t in zip(zip(*facts), extra.values())]],
+                ["others", "text", *extra])
+
+    schema = joined.drop("spans").schema
+    for name, kind in extra.items():
+        schema = schema.add(name, "string" if kind == pa.string() else "long")
+    return joined.mapInArrow(cut, schema).select(
+        *["text" if c == "text" else F.col(f"others.`{c}`") for c in kept_names], *extra)
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
