@@ -163,7 +163,7 @@ def named_groups(docs: DataFrame, shingle: int, max_bits: int, crowd: int) -> tu
     signed = stored(fingerprints(docs, shingle), "simhash-prints")
     # Each fingerprint becomes 64 index rows: keep them spread over all tasks.
     spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    firsts = signed.repartition(spread, "fp").groupBy("fp").agg(F.min("doc_id").alias("first"))
+    firsts = signed.groupBy("fp").agg(F.min("doc_id").alias("first")).repartition(spread, "fp")
     roots = components(fingerprint_links(firsts.select("fp"), max_bits, crowd))
     rooted = stored(firsts.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
                     .withColumn("root", F.coalesce("root", "fp")), "simhash-roots")
