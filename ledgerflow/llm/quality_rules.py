@@ -18,7 +18,8 @@ MEASURES = {
     "chars_per_word": 0.5,
 }
 FENCE = 6.0
-ENOUGH = 200
+#: A group of so many documents has half the say in its limits, its language the other half.
+HALF_TRUST = 20
 
 
 def repeated_windows() -> Column:
@@ -62,34 +63,36 @@ def limits(measured: DataFrame) -> DataFrame:
     """The highest usual value of each measure for every language and source.
 
     One pass builds quantile sketches per language and source; merging them gives those of a
-    language and of the corpus, which stand in where a group has under ``ENOUGH`` documents.
-    The limit is the median plus ``FENCE`` times the distance to the upper quartile, so up to
-    a quarter of a group may be junk without moving it.
+    language and of the corpus. A group's limit is the median plus ``FENCE`` times the distance
+    to the upper quartile, so up to a quarter of it may be junk without moving the limit. It is
+    averaged with its language's limit, and that with the corpus's, each weighted by its number
+    of documents: the fewer a group has, the closer it stays to the limits above it.
     """
     cells = stored(measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"),
         *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]), "quality-sketches")
 
-    def merged(*keys: str) -> DataFrame:
-        return cells.groupBy(*keys).agg(
-            F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
-
     def fences(groups: DataFrame, prefix: str, *keys: str) -> DataFrame:
         def fence(m: str, spread: float) -> Column:
             middle = F.kll_sketch_get_quantile_double(m, F.lit(0.5))
             upper = F.kll_sketch_get_quantile_double(m, F.lit(0.75))
-            return F.when(F.col("n") >= (ENOUGH if keys else 0), middle + FENCE * F.greatest(
-                upper - middle, F.lit(spread))).alias(prefix + m)
+            return middle + FENCE * F.greatest(upper - middle, F.lit(spread))
         return groups.select(*[F.col(k).alias(prefix + k) for k in keys],
-                             *[fence(m, spread) for m, spread in MEASURES.items()])
+                             (F.col("n") / (F.col("n") + HALF_TRUST)).alias(prefix + "trust"),
+                             *[fence(m, spread).alias(prefix + m) for m, spread in MEASURES.items()])
+
+    def merged(*keys: str) -> DataFrame:
+        return cells.groupBy(*keys).agg(
+            F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
+
+    def blend(own: str, above: Column, m: str) -> Column:
+        return F.col(own + "trust") * F.col(own + m) + (1 - F.col(own + "trust")) * above
 
-    by_lang = fences(merged("lang"), "l_", "lang")
-    overall = fences(merged(), "a_")
     return (fences(cells, "c_", "lang", "source")
-            .join(by_lang, F.col("c_lang").eqNullSafe(F.col("l_lang")))
-            .join(F.broadcast(overall))
+            .join(fences(merged("lang"), "l_", "lang"), F.col("c_lang").eqNullSafe(F.col("l_lang")))
+            .join(F.broadcast(fences(merged(), "a_")))
             .select("c_lang", "c_source", *[
-                F.coalesce("c_" + m, "l_" + m, "a_" + m).alias("max_" + m) for m in MEASURES]))
+                blend("c_", blend("l_", F.col("a_" + m), m), m).alias("max_" + m) for m in MEASURES]))
 
 
 def judge(docs: DataFrame) -> DataFrame:
