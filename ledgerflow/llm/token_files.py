@@ -75,7 +75,7 @@ class WordEncoder:
         for word in words:
             if word not in known:
                 stem = word.rstrip(string.punctuation)
-                if stem != word and stem and stem[-1].isalnum() and SPECIAL not in word:
+                if stem != word and stem and stem[-1].lower().isalnum() and SPECIAL not in word:
                     split[word] = stem, word[len(stem):]
                     new.update((part, None) for part in split[word] if part not in known)
                 else:
@@ -88,6 +88,9 @@ class WordEncoder:
         """Ids of all rows in order, each row closed by ``end_id``, and each row's length."""
         flat, begins = split_words(text)
         special = pc.match_substring(flat, SPECIAL)
+        if pc.any(pc.match_substring_regex(text, r"\p{M}")).as_py():
+            # The tokenizer joins letters and marks before it folds case, so such words stay as they are.
+            special = pc.or_(special, pc.match_substring_regex(flat, r"\p{M}"))
         coded = pc.if_else(special, flat, pc.ascii_lower(flat)).dictionary_encode()
         pieces = [*self._word_ids(coded.dictionary.to_pylist()), np.int32(end_id).tobytes()]
         size = np.array([len(p) for p in pieces]) // 4

@@ -34,7 +34,7 @@ def make_rows():
     shared = prose(draw, 120)
     texts += [prose(draw, 30) + "\n" + shared + "\n" + prose(draw, 30) for _ in range(5)]
     texts += [texts[3], texts[3], texts[61].replace("ta", "to", 1), None, "", " \t\n", "x", "one two", "ab " * 400,
-              "z" * 900, "<|endoftext|> it's \x01 ▁ é́", "İstanbul  d'accord"]
+              "z" * 900, "<|endoftext|> it's \x01 ▁ é́", "İstanbul  d'accord", "ALİ, W̊ ẘ. Ŵ"]
     rows = [(i, t, "en" if i % 3 else None, f"s{i % 4}" if i % 5 else None, None) for i, t in enumerate(texts)]
     return rows + [rows[3], (None, texts[5], "en", "s1", 3), (7, texts[9], None, None, None)]
 
@@ -104,6 +104,27 @@ def test_quality_counts_equal_brute_force(docs):
     assert judged.filter("NOT base_failed AND NOT kept").count() <= 2
 
 
+def test_sources_of_one_language_get_limits_of_their_own(spark):
+    """A source that shouts by habit keeps its documents; elsewhere such a text stands out."""
+    draw = random.Random(2)
+    calm = [(i, prose(draw, 60).lower(), "en", "news", None) for i in range(1600)]
+    loud = [(1000 + i, prose(draw, 60).upper(), "en", "telegrams", None) for i in range(400)]
+    stray = (5000, prose(draw, 60).upper(), "en", "news", None)
+    judged = quality_rules.judge(spark.createDataFrame([*calm, *loud, stray], DOCUMENT))
+    rows = {r.doc_id: r for r in judged.collect()}
+    assert rows[1000].max_capital_share > 3 * rows[0].max_capital_share
+    assert rows[1000].kept and rows[0].kept and not rows[5000].kept
+
+
+def test_columns_with_names_like_internal_ones_stay(spark):
+    rows = [(i, f"text {i} " * 120, "en", "s", "mine", i, [i]) for i in range(6)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, id string, mark long, copies array<long>")
+    cut = repeats.cut_repeats(frame).select(*frame.columns).collect()
+    mixed = mixing.mix_sources(frame).select(*frame.columns).distinct().collect()
+    assert {(r.doc_id, r.id, r.mark, tuple(r.copies)) for r in cut} == {(i, "mine", i, (i,)) for i in range(6)}
+    assert {(r.doc_id, r.id, r.mark, tuple(r.copies)) for r in mixed} <= {(i, "mine", i, (i,)) for i in range(6)}
+
+
 def test_token_files_hold_every_text_in_order(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
