@@ -15,13 +15,15 @@ from ledgerflow.llm import mixing, piece_sampling, quality_model, repeats, simha
 from ledgerflow.llm.common import read_table, stored
 
 LOWEST_QUALITY = 0.3
+REPEATED_BYTES = 250  # about 45 words
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the quality model, fitted to the labelled ones, does not reject."""
     model = quality_model.fit_quality(docs, read_table(spark, data_dir, "labels"))
-    scored = quality_model.score_quality(docs, model, "_quality")
-    return scored.filter(F.col("_quality") >= LOWEST_QUALITY).drop("_quality")
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    return quality_model.score_quality(rows, model, "quality").filter(
+        F.col("quality") >= LOWEST_QUALITY).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,8 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes or more that occur more than once; no row is dropped."""
-    cut = repeats.cut_repeats(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    """Cut out passages of ``REPEATED_BYTES`` or more that occur more than once; no row is dropped."""
+    cut = repeats.cut_repeats(docs, REPEATED_BYTES).withColumn("n_chars", F.char_length("text").cast("long"))
     return cut.select(*docs.columns)
 
 
