@@ -21,7 +21,7 @@ from ledgerflow.llm.common import read_table, row_key, stored, text_chunks
 
 LENGTH = 400
 GRAM = 64
-CROWD = 10_000
+CROWD = 100_000
 BATCH = 10_000
 SLICE = 500
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
