@@ -93,14 +93,11 @@ class WordEncoder:
             special = pc.or_(special, pc.match_substring_regex(flat, r"\p{M}"))
         coded = pc.if_else(special, flat, pc.ascii_lower(flat)).dictionary_encode()
         pieces = [*self._word_ids(coded.dictionary.to_pylist()), np.int32(end_id).tobytes()]
-        size = np.array([len(p) for p in pieces]) // 4
-        start = np.cumsum(size) - size
         codes = np.insert(coded.indices.to_numpy(), begins[1:], len(pieces) - 1)
-        taken = size[codes]
-        ends = np.cumsum(taken)
-        at = np.arange(ends[-1]) + np.repeat(start[codes] - ends + taken, taken)
+        taken = pa.array(pieces, pa.large_binary()).take(pa.array(codes))
+        ends = np.frombuffer(taken.buffers()[1], np.int64)[1:len(taken) + 1] // 4
         row_ends = ends[begins[1:] + np.arange(len(text))]
-        return np.frombuffer(b"".join(pieces), np.int32)[at], np.diff(row_ends, prepend=0)
+        return np.frombuffer(taken.buffers()[2], np.int32)[:ends[-1]], np.diff(row_ends, prepend=0)
 
 
 @functools.lru_cache(maxsize=1)
