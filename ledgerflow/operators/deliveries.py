@@ -7,13 +7,15 @@ pass instead of one cleaning run per state.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas as S
 from ledgerflow.functions.money import exact_part, is_positive_amount, money_sum, parse_money_text
+from ledgerflow.functions.text import direction
 from ledgerflow.functions.time import MICROS_PER_DAY, day_text, utc_day
 from ledgerflow.operators.dedup import survivor_order
 
@@ -91,3 +93,55 @@ def monthly_deposit_history(raw_accounts: DataFrame) -> DataFrame:
         F.coalesce(F.sum("accounts").over(so_far), F.lit(0)).cast("long").alias("accounts"),
         (F.coalesce(F.sum("exact").over(so_far).cast("double"), F.lit(0.0))
          + F.coalesce(F.sum("rest").over(so_far), F.lit(0.0))).alias("total_balance"))
+
+
+def risk_feature_history(raw_accounts: DataFrame, raw_transactions: DataFrame, first: dt.date, last: dt.date,
+                         window_days: int = 90) -> DataFrame:
+    """Each account's features at every month's end from ``first`` to ``last``, as known then.
+
+    A month ends at 00:00 UTC on the next month's first day. Balance, entries, credits and debits
+    (of the ``window_days`` before) use only what had been loaded by then, so a feature never leaks
+    a later correction. ``went_quiet`` is the outcome to learn: no entry in the ``window_days``
+    after, by all that is known today.
+
+    One pass sums the ledger for all months: an entry is dealt to the few months whose windows
+    hold its date and added up by month and account before anything is shuffled.
+    """
+    numbers = range(first.year * 12 + first.month, last.year * 12 + last.month + 1)
+    ends = F.array(*[F.lit((dt.date(n // 12, n % 12 + 1, 1) - dt.date(1970, 1, 1)).days * MICROS_PER_DAY) for n in numbers])
+    window = window_days * MICROS_PER_DAY
+
+    def held(end: Column) -> Column:
+        return (F.unix_micros("ingestion_timestamp") < end) & (
+            F.col("replaced_at").isNull() | (F.unix_micros("replaced_at") >= end))
+
+    accounts = delivery_intervals(raw_accounts.select(*S.ACCOUNT_COLUMNS), "account_id", S.ACCOUNT_SURVIVOR_ORDER)
+    known = accounts.withColumn("balance", parse_money_text(F.col("current_balance"))).filter(
+        "account_id IS NOT NULL AND balance >= 0").select("account_id", "balance", F.explode(F.filter(ends, held)).alias("end"))
+
+    when, current = F.unix_micros("transaction_date"), F.col("replaced_at").isNull()
+
+    def before(end: Column) -> Column:
+        return held(end) & (when >= end - window) & (when < end)
+
+    def after(end: Column) -> Column:
+        return current & (when >= end) & (when < end + window)
+
+    ledger = delivery_intervals(raw_transactions.select(*S.TRANSACTION_COLUMNS), "transaction_id",
+                                S.TRANSACTION_SURVIVOR_ORDER)
+    entries = ledger.filter(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull()
+                            & is_positive_amount(F.col("amount")))
+    dealt = entries.select("*", F.explode(F.filter(ends, lambda end: before(end) | after(end))).alias("end")).select(
+        "account_id", "end", "amount", direction(F.col("transaction_type")).alias("side"), before(F.col("end")).alias("before"),
+        after(F.col("end")).alias("after"))
+    activity = dealt.groupBy("account_id", "end").agg(
+        F.count(F.when(F.col("before"), 1)).alias("entries"),
+        *[money_sum(F.when(F.col("before") & (F.col("side") == side), F.col("amount"))).alias(f"{side}s")
+          for side in ("credit", "debit")],
+        F.max("after").alias("active"))
+    month = day_text(F.add_months(F.date_from_unix_date((F.col("end") / MICROS_PER_DAY).cast("int")), -1))
+    return known.join(activity, ["account_id", "end"], "left").select(
+        F.substring(month, 1, 7).alias("month"), "account_id", "balance",
+        F.coalesce("entries", F.lit(0)).cast("long").alias("entries"),
+        F.coalesce("credits", F.lit(0.0)).alias("credits"), F.coalesce("debits", F.lit(0.0)).alias("debits"),
+        (~F.coalesce("active", F.lit(False))).alias("went_quiet"))

@@ -3,6 +3,8 @@ that look wrong beside others."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import deliveries, matching
@@ -32,6 +34,15 @@ def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.double_bookings(gold.clean_transactions(spark, data_dir))
 
 
+def risk_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end features of every account as known at the time, and whether it then went quiet.
+
+    The months leave room for a 90-day window on both sides within the ledger's two years.
+    """
+    return deliveries.risk_feature_history(tables.bank_accounts(spark, data_dir), tables.bank_transactions(spark, data_dir),
+                                           dt.date(2024, 3, 1), dt.date(2025, 9, 1))
+
+
 # Reference SQL (DuckDB dialect): earlier states are worked out one by one.
 
 _BALANCE = (f"CASE WHEN regexp_matches(trim(current_balance, ' '), {_PLAIN_NUMBER_SQL}) "
@@ -98,3 +109,34 @@ FROM (SELECT *, lag(transaction_id) OVER w AS previous_id, lag(transaction_date)
                    ORDER BY transaction_date, transaction_id NULLS FIRST))
 WHERE transaction_date <= previous_date + INTERVAL 7 DAY
 """
+
+RISK_FEATURE_HISTORY_SQL = f"""
+WITH months AS (
+  SELECT strftime(m, '%Y-%m') AS month, timezone('UTC', m + INTERVAL 1 MONTH) AS t
+  FROM (SELECT unnest(generate_series(TIMESTAMP '2024-03-01', TIMESTAMP '2025-09-01', INTERVAL 1 MONTH)) AS m)),
+accounts AS (
+  SELECT month, t, account_id, {_BALANCE} AS balance, row_number() OVER (PARTITION BY month, account_id ORDER BY
+    ingestion_timestamp DESC NULLS LAST, customer_id DESC NULLS LAST, account_type DESC NULLS LAST,
+    current_balance DESC NULLS LAST, opened_at DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+  FROM months JOIN bank_accounts ON ingestion_timestamp < t),
+ledger AS (
+  SELECT month, t, r.*, row_number() OVER (PARTITION BY month, transaction_id ORDER BY
+    ingestion_timestamp DESC NULLS LAST, transaction_date DESC NULLS LAST, amount DESC NULLS LAST,
+    account_id DESC NULLS LAST, transaction_type DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+  FROM months JOIN bank_transactions r ON ingestion_timestamp < t),
+activity AS (
+  SELECT month, account_id, count(*) AS entries,
+         sum(amount) FILTER (WHERE side = 'credit') AS credits, sum(amount) FILTER (WHERE side = 'debit') AS debits
+  FROM (SELECT *, lower(regexp_replace(transaction_type, '^[ \\t]+|[ \\t]+$', '', 'g')) AS side FROM ledger
+        WHERE rn = 1 AND amount > 0 AND NOT isnan(amount) AND NOT isinf(amount)
+          AND transaction_date >= t - INTERVAL 90 DAY AND transaction_date < t)
+  GROUP BY ALL),
+later AS (
+  SELECT DISTINCT month, account_id FROM months JOIN ({CLEAN_TRANSACTIONS_SQL})
+    ON transaction_date >= t AND transaction_date < t + INTERVAL 90 DAY)
+SELECT a.month, a.account_id, balance, coalesce(entries, 0)::BIGINT AS entries, coalesce(credits, 0.0) AS credits,
+       coalesce(debits, 0.0) AS debits, l.account_id IS NULL AS went_quiet
+FROM accounts a LEFT JOIN activity USING (month, account_id)
+LEFT JOIN later l ON l.month = a.month AND l.account_id = a.account_id
+WHERE a.rn = 1 AND balance >= 0 AND a.account_id IS NOT NULL
+"""

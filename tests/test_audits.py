@@ -28,6 +28,7 @@ def at(days, hours=0):
     (audits.monthly_deposit_history, audits.MONTHLY_DEPOSIT_HISTORY_SQL),
     (audits.payments_above_balance, audits.PAYMENTS_ABOVE_BALANCE_SQL),
     (audits.double_bookings, audits.DOUBLE_BOOKINGS_SQL),
+    (audits.risk_feature_history, audits.RISK_FEATURE_HISTORY_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_matches_sql(spark, scale, query, sql):
     assert_matches(query(spark, sf_dir(scale)), sql, sf_dir(scale))
@@ -87,3 +88,25 @@ def test_double_bookings_meet_across_slices(spark):
     want = {(b[0], a[0]) for g in groups.values() for a, b in zip(g, g[1:]) if b[4] - a[4] <= dt.timedelta(days=7)}
     got = matching.double_bookings(spark.createDataFrame(rows, TX).repartition(4)).collect()
     assert {(r.transaction_id, r.previous_id) for r in got} == want and ("w2", "w1") in want and len(got) == len(want)
+
+
+def test_risk_features_use_only_what_was_known(spark):
+    accounts = [("a", "c", "S", "10", None, at(1), "f"), ("a", "c", "S", "99", None, at(31), "f"),
+                ("b", "c", "S", "5", None, at(32), "f"), (None, "c", "S", "5", None, at(1), "f")]
+    known = [("t1", "a", 4.0, " Debit ", at(2), at(3), "f"), ("t2", "a", 1.0, "Reversal", at(3), at(4), "f"),
+             ("t3", "a", 2.0, "CREDIT", at(-59), at(1), "f"), ("t4", "a", 8.0, "Debit", at(-60), at(1), "f")]
+    # Loaded once January is over: a correction, a late entry and one in the months after.
+    later = [("t1", "a", 400.0, "Debit", at(2), at(40), "f"), ("t5", "a", 3.0, "Debit", at(5), at(31), "f"),
+             ("t6", "a", 3.0, "Debit", at(31 + 89), at(130), "f")]
+
+    def features(ledger, last):
+        got = deliveries.risk_feature_history(spark.createDataFrame(accounts, ACCOUNTS), spark.createDataFrame(ledger, TX),
+                                              dt.date(2024, 1, 1), last)
+        return sorted(tuple(r) for r in got.collect())
+
+    january = dt.date(2024, 1, 1)
+    assert features(known, january) == [("2024-01", "a", 10.0, 3, 2.0, 4.0, True)]
+    assert features(known + later, january) == [("2024-01", "a", 10.0, 3, 2.0, 4.0, False)]
+    assert features(known + later, dt.date(2024, 2, 1))[1:] == [
+        ("2024-02", "a", 99.0, 3, 0.0, 403.0, False),
+        ("2024-02", "b", 5.0, 0, 0.0, 0.0, True)]
