@@ -114,7 +114,8 @@ class FirstArrivalStream:
             versions.write_version(ids.select("transaction_id"), f"{self.root}/seen_base",
                                    "COMPACT", extra={"covers_batch": max(done)})
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def emit(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the entries of a micro-batch whose id arrives for the first time."""
         spark = batch.sparkSession
         rows = batch.filter(F.col("transaction_id").isNotNull())
         best = first_arrival(rows, "transaction_id", arrival_order(DEDUP_TIES))
@@ -123,8 +124,11 @@ class FirstArrivalStream:
                else best.join(seen.select("transaction_id"), "transaction_id", "left_anti"))
         versions.write_version(new.select(*S.TRANSACTION_COLUMNS), f"{self.root}/emitted",
                                "APPEND", version=batch_id)
-        emitted = versions.read_version(spark, f"{self.root}/emitted", batch_id)
-        flow = _account_flow(emitted)
+        return versions.read_version(spark, f"{self.root}/emitted", batch_id)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        flow = _account_flow(self.emit(batch, batch_id))
         previous_flow = _previous(spark, f"{self.root}/account_flow", batch_id)
         if previous_flow is not None:
             flow = (previous_flow.unionByName(flow).groupBy("account_id")
