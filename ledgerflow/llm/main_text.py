@@ -174,8 +174,19 @@ def example_page(draw: random.Random) -> str:
         lambda: f"<aside>{pick([links, lambda: '<p>' + prose(1, 4)])()}</aside>", lambda: named(4, links() + f"<p>{prose(1, 3)}</p>"),
         lambda: named(5, "".join(f"<div class=comment><p>{prose(1, 4)}</p></div>" for _ in range(draw.randint(1, 6)))),
         lambda: named(6, f"<p>{prose(1, 2)}</p>"), lambda: f"<form><label>{words(1, 3)}</label><button>{words(1, 2)}</button></form>"]
-    blocks = [f"<h1{own}>{words(3, 10)}</h1>"]
-    for _ in range(draw.choice([1, 2, 3, 6, 12, 25])):
+    short = draw.random() < 0.25  # an article of a few words a block
+    brief = lambda: f"<p{own}>{words(1, 4).capitalize()}{pick(['.', '.', ''])}</p>"
+    table = lambda: f"<table{own}>" + "".join(
+        f"<tr{own}><th{own}>{words(1, 2)}</th><td{own}>{draw.randint(1, 9999)}</td></tr>"
+        for _ in range(draw.randint(2, 6))) + "</table>"
+    blocks = [f"<h1{own}>{words(1, 3) if short else words(3, 10)}</h1>"]
+    for _ in range(draw.choice([1, 1, 2, 3] if short else [1, 2, 3, 6, 12, 25])):
+        if draw.random() < (0.8 if short else 0.04):
+            blocks.append(brief())
+            continue
+        if draw.random() < 0.06:
+            blocks.append(table())
+            continue
         kind = draw.random()
         blocks.append(f"<p{own}>{prose(1, draw.choice([1, 2, 8]))}{pick(['</p>', '</p>', ''])}" if kind < 0.8 else f"<h2{own}>{words(1, 8)}</h2>"
                       if kind < 0.87 else f"<ul{own}>" + f"<li{own}>{words(2, 14)}</li>" * draw.randint(2, 6) + "</ul>"

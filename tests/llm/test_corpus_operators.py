@@ -279,6 +279,17 @@ def test_main_text_leaves_out_menus_notices_and_comments(spark):
     assert got[5].text == got[1].text and got[1].n_chars == len(got[1].text) and got[2].text == got[3].text == ""
 
 
+def test_main_text_keeps_every_block_of_a_short_article(spark):
+    # Made-up pages: a vote in a table, and a paragraph of one word.
+    menu, foot = "<nav><ul><li><a href=x>Home</a></li><li><a href=y>News</a></li></ul></nav>", "<footer>(c) Us</footer>"
+    table = "<table><tr><th>For</th><td>12</td></tr><tr><th>Against</th><td>3</td></tr></table>"
+    rows = [(1, f"<body>{menu}<article><h1>Vote</h1><p>Results.</p>{table}</article>{foot}</body>"),
+            (2, f"<body>{menu}<article><h1>Éaux.</h1><p>Éaux.</p></article>{foot}</body>")]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, html string"))
+    assert {r.page_id: r.text.split("\n\n") for r in got.collect()} == {
+        1: ["Vote", "Results.", "For", "12", "Against", "3"], 2: ["Éaux.", "Éaux."]}
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], DOCUMENT)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
