@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import WORD, read_table, row_key, stored, uniform
@@ -35,6 +35,26 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
         F.least(cap * F.col("source_size"), F.col("level") * F.col("weight")).alias("target"))
 
 
+def size_weight() -> Column:
+    """What a document's inclusion chance is proportional to."""
+    return F.sqrt(F.greatest(F.col("size"), F.lit(1)).cast("double"))
+
+
+def inclusion_scales(sizes: DataFrame) -> DataFrame:
+    """``(scaled, scale)``: each source's factor from ``size_weight`` to the chance of inclusion.
+
+    ``sizes(source, size, n, chance, missing)`` has one row for each size in a source. The chances,
+    cut at 1, must give the ``missing`` words on average. From the largest size down, documents are
+    certain until those left can share what is still missing without any chance above 1.
+    """
+    by_size = Window.partitionBy("source").orderBy(F.desc("size"))
+    certain = F.coalesce(F.sum(F.col("n") * F.col("size")).over(by_size.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("n") * F.col("size") * size_weight()).over(by_size.rowsBetween(0, Window.unboundedFollowing))
+    return (sizes.filter("chance > 0 AND size > 0").withColumn("scale", (F.col("missing") - certain) / rest)
+            .filter(F.col("scale") * size_weight() <= 1)
+            .groupBy(F.col("source").alias("scaled")).agg(F.max_by("scale", "size").alias("scale")))
+
+
 def count_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: float = 3.0,
                  seed: int = 17) -> DataFrame:
     """How many copies of each document a mix with the target weights takes.
@@ -44,9 +64,11 @@ def count_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: flo
     (``copies * size``).
 
     A source that must give f times its words gives floor(f) whole copies of every document;
-    the rest is a sample of fixed size. Documents are ranked by their random odds divided by
-    their inclusion odds and taken in that order while they fit into the missing words. One
-    more document, the one whose size best fills the gap left, completes the source.
+    the rest is a sample of fixed size. A document's odds of being in it grow with the root of its
+    size, so that long documents, which hold most words, are left out less lightly; those whose
+    chance reaches 1 are certain. Documents are ranked by their random odds divided by their
+    inclusion odds and taken in that order while they fit into the missing words. One more
+    document, the one whose size best fills the gap left, completes the source.
     Random numbers are hashes of id and text, so reruns agree and equal rows are
     interchangeable. The boundary of a large source is found from sums over rank buckets;
     only the one bucket that holds it is sorted.
@@ -71,8 +93,10 @@ def count_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: flo
         broadcast, and no source's documents meet in one task."""
         return left.join(stored(right, "mix-by-source"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
-    odds = F.col("u") / (1 - F.col("u")) * (1 - F.col("chance")) / F.col("chance")
-    ranked = with_plan(rows, plan).withColumn(
+    scales = inclusion_scales(with_plan(rows.groupBy("source", "size").agg(F.count("*").alias("n")), plan))
+    odds = F.col("u") / (1 - F.col("u")) * (1 - F.col("own")) / F.col("own")
+    ranked = with_plan(rows, plan.join(scales, F.col("of").eqNullSafe(F.col("scaled")), "left").drop("scaled")).withColumn(
+        "own", F.coalesce(F.least(F.col("scale") * size_weight(), F.lit(1.0)), F.lit(1.0))).withColumn(
         "rank", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(1.0)).withColumn(
         "bucket", F.least(F.floor(F.col("rank") * BUCKETS), F.lit(BUCKETS - 1)))
 

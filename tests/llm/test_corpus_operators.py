@@ -154,6 +154,40 @@ def test_mix_comes_near_its_targets_and_reruns_agree(spark):
     assert mixing.mix_sources(frame).count() == mixed.copies.sum()
 
 
+def test_mix_takes_the_documents_that_plain_python_takes(spark):
+    draw = random.Random(8)
+    rows = [(i, "w " * min(int(5 * draw.paretovariate(1.1)), 900), draw.choice(["a", "b", "c"]), None, None) for i in range(900)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    numbers = {r.doc_id: r.u for r in frame.select("doc_id", mixing.uniform(F.lit(17), F.col("doc_id"), F.col("text")).alias("u")).collect()}
+    got = mixing.count_copies(frame).collect()
+    tried = 0
+    for source in "abc":
+        own = [r for r in got if rows[r.doc_id][2] == source]
+        whole, part = divmod(own[0].target, own[0].source_size)
+        missing, low, high = part * 1.0, 0.0, 1.0
+        if not part:
+            continue
+        for _ in range(100):  # the chances that give the missing words on average
+            scale = (low + high) / 2
+            short = sum(min(1, scale * r.size ** 0.5) * r.size for r in own) < missing
+            low, high = (scale, high) if short else (low, scale)
+        chance = {r.doc_id: min(1, high * r.size ** 0.5) for r in own}
+        rank = {i: numbers[i] / (1 - numbers[i]) * (1 - p) / p for i, p in chance.items()}
+        assert len(set(chance.values())) > 1
+        taken, words = set(), 0
+        for r in sorted(own, key=lambda r: rank[r.doc_id]):
+            if words + r.size > missing:
+                break
+            taken.add(r.doc_id)
+            words += r.size
+        gap = missing - words
+        left = [(abs(gap - r.size), rank[r.doc_id], r.doc_id) for r in own if r.doc_id not in taken and abs(gap - r.size) < gap]
+        taken |= {min(left)[2]} if left else set()
+        assert {r.doc_id for r in own if r.copies > whole} == taken
+        tried += 1
+    assert tried > 1
+
+
 def test_mix_targets_reshare_what_capped_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 900), ("b", 10), ("c", 90), (None, 0)], "source string, source_size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
