@@ -255,7 +255,9 @@ def gold_refresh_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     versions.write_version(marts.daily_movements(versions.read_version(spark, silver_path),
                                                  ordered=False), mart_path)
     target = versions.read_version(spark, silver_path)
-    batch = cleaning.clean_transactions(after)
+    # Cleaned once and stored: the merge and the refresh both read it.
+    versions.write_version(cleaning.clean_transactions(after), f"{root}/batch")
+    batch = versions.read_version(spark, f"{root}/batch")
     replaced = target.join(batch.select("transaction_id"), "transaction_id", "left_semi")
     versions.write_version(changes.merge_replace(target, batch, "transaction_id"), silver_path,
                            "MERGE")
@@ -287,7 +289,9 @@ def gold_refresh_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     versions.write_version(marts.customer_360(customers, versions.read_version(spark, acc_path)),
                            mart_path)
     target = versions.read_version(spark, acc_path)
-    batch = cleaning.clean_accounts(after)
+    # Cleaned once and stored: the merge and the refresh both read it.
+    versions.write_version(cleaning.clean_accounts(after), f"{root}/batch")
+    batch = versions.read_version(spark, f"{root}/batch")
     replaced = target.join(batch.select("account_id"), "account_id", "left_semi")
     versions.write_version(changes.merge_replace(target, batch, "account_id"), acc_path, "MERGE")
     merged = versions.read_version(spark, acc_path)
