@@ -249,6 +249,38 @@ def test_every_language_has_word_counts_of_its_own(spark):
             assert max(scores[i + k] for k in range(7)) - min(scores[i + k] for k in range(7)) < 0.5
 
 
+def test_text_likelihood_depends_on_word_order(spark):
+    draw = random.Random(8)
+    follows = {f"w{i}": f"w{(7 * i + 3) % 50}" for i in range(50)}
+
+    def chain():
+        words = [f"w{draw.randrange(50)}"]
+        while len(words) < 60:
+            words.append(follows[words[-1]] if draw.random() < 0.9 else f"w{draw.randrange(50)}")
+        return words
+
+    texts = [chain() for _ in range(220)]
+    rows = [(i, " ".join(t), None, None, None) for i, t in enumerate(texts)]
+    rows += [(1000 + i, " ".join(draw.sample(texts[i], 60)), None, None, None) for i in range(200, 220)]
+    scores = {r.doc_id: (r.score, r.base_score) for r in context_mixing.log_likelihood(
+        spark.createDataFrame(rows, DOCUMENT), F.col("doc_id") < 200).collect()}
+    for i in range(200, 220):
+        assert scores[i][0] > scores[1000 + i][0] + 10 and scores[i][0] > scores[i][1] + 10
+        assert abs(scores[i][1] - scores[1000 + i][1]) < 1e-6
+
+
+def test_code_probabilities_sum_to_one():
+    draw = np.random.default_rng(5)
+    learned = draw.integers(0, 9, 16) * (draw.random(16) < 0.5)
+    odds = context_mixing.branch_odds(draw.integers(0, 99, (3, 16)).astype(float))
+    weights = draw.random((context_mixing.GATES, 3))
+    for kind in range(3):
+        total = np.zeros(16)
+        for x, gate in context_mixing.steps((5 << 4) + np.arange(16), np.full(16, kind), learned, 4, odds, left_out=0):
+            total -= np.log1p(np.exp(-(weights[gate].T * x).sum(axis=0)))
+        assert abs(np.exp(total).sum() - 1) < 1e-5
+
+
 def test_spelling_probabilities_sum_to_at_most_one():
     table, weights = np.zeros((2, context_mixing.ORDERS * context_mixing.SLOTS)), np.full((6, 5), 0.2)
     every = pa.array([chr(a) for a in range(33, 127)] + [chr(a) + chr(b) for a in range(33, 127) for b in range(33, 127)])
