@@ -313,6 +313,19 @@ def test_vector_search_equals_brute_force(spark, pivots):
     same(vector_search.nearest(frame, F.col("id") % 10 == 0, k=5, pivots=pivots), expected)
 
 
+def test_search_keeps_only_the_best_matches_between_blocks():
+    draw = np.random.default_rng(4)
+    vectors, ids = draw.integers(-3, 4, (400, 3)).astype(np.float32), draw.permutation(400)
+    best = vector_search.Best(ids[:50], vectors[:50], 7)
+    for a in range(0, 400, 40):
+        best.add(ids[a:a + 40], vectors[a:a + 40])
+        assert max(np.bincount(best.found[0])) <= 7
+    for i, (own, scores) in enumerate(zip(ids, vectors[:50] @ vectors.T)):
+        expected = sorted((-s, n) for s, n in zip(scores, ids) if n != own)[:7]
+        mine = best.found[0] == i
+        assert list(zip(-best.found[1][mine], best.found[2][mine])) == expected
+
+
 def test_quality_model_ranks_held_out_junk_below_prose(spark):
     draw = random.Random(8)
     text = lambda bad: " ".join(w + "***" * bad for w in prose(draw, draw.randint(20, 200)).split())
