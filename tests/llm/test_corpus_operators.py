@@ -269,6 +269,17 @@ def test_text_likelihood_depends_on_word_order(spark):
         assert abs(scores[i][1] - scores[1000 + i][1]) < 1e-6
 
 
+def test_mixing_weights_learn_from_every_part(spark):
+    draw = np.random.default_rng(6)
+    odds = context_mixing.branch_odds(draw.integers(1, 99, (2, 16)).astype(float))
+    key = np.sort(draw.integers(0, 4, 500) << 4)
+    data = context_mixing.compressed(step=pa.array(np.diff(key, prepend=0)), kind=pa.array(np.zeros(500), pa.int32()),
+                                     learn=pa.array(np.ones(500, bool)))
+    for part in (1, 8):
+        blocks = spark.createDataFrame([(part, bytearray(data))], "part int, data binary")
+        assert not np.allclose(context_mixing.fit_mixer(blocks, 4, odds), [0.2, 0.4, 0.4])
+
+
 def test_code_probabilities_sum_to_one():
     draw = np.random.default_rng(5)
     learned = draw.integers(0, 9, 16) * (draw.random(16) < 0.5)
