@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import direction_or_other
@@ -110,15 +110,20 @@ def heavy_accounts(clean_tx: DataFrame, report_share: float = 0.01,
             .select("account_id", F.col("est").cast("long").alias("est_entries")))
 
 
+def sampled(key: str, fraction: float, seed: int) -> Column:
+    """Whether a seeded hash of ``key`` falls below ``fraction``."""
+    scale = 1 << 40
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(scale)) / F.lit(float(scale))
+    return u < F.lit(fraction)
+
+
 def seeded_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
     """Bernoulli sample: a row is kept when a seeded hash of its key falls below ``fraction``.
 
     The decision depends only on the key and the seed, so the sample is the same at any
     partition count, and every row is decided independently of every other row.
     """
-    scale = 1 << 40
-    u = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(scale)) / F.lit(float(scale))
-    return df.filter(u < F.lit(fraction))
+    return df.filter(sampled(key, fraction, seed))
 
 
 def audit_sample(clean_tx: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -9,24 +9,30 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import direction
 from ledgerflow.functions.time import instant, utc_day
+from ledgerflow.session import fresh_work_dir
 
 
 def dormancy_features(clean_accounts: DataFrame, clean_tx: DataFrame,
-                      feature_end: dt.datetime) -> DataFrame:
-    """Per account, activity features from transactions dated before ``feature_end`` only."""
+                      feature_end: dt.datetime, label_start: dt.datetime) -> DataFrame:
+    """Per account, activity features from transactions dated before ``feature_end`` only, and
+    the ``label``: 1 if none is dated at or after ``label_start``.
+
+    Both come from one pass over the transactions.
+    """
     end = instant(feature_end)
     days_before = F.datediff(utc_day(end), utc_day(F.col("transaction_date")))
-    hist = clean_tx.filter(F.col("account_id").isNotNull() & (F.col("transaction_date") < end))
+    past = F.col("transaction_date") < end
     d = direction(F.col("transaction_type"))
-    per = (hist.groupBy("account_id")
-           .agg(F.count(F.lit(1)).alias("n_all"),
-                F.count(F.when(days_before <= 30, 1)).alias("n_30"),
-                F.count(F.when(days_before <= 90, 1)).alias("n_90"),
-                F.count(F.when(days_before <= 180, 1)).alias("n_180"),
-                F.min(days_before).alias("recency"),
-                F.max(days_before).alias("tenure"),
-                F.sum(F.when(d == "credit", F.col("amount")).otherwise(0.0)).alias("credits"),
-                F.sum(F.when(d == "debit", F.col("amount")).otherwise(0.0)).alias("debits")))
+    per = (clean_tx.filter(F.col("account_id").isNotNull()).groupBy("account_id")
+           .agg(F.count(F.when(past, 1)).alias("n_all"),
+                F.count(F.when(past & (days_before <= 30), 1)).alias("n_30"),
+                F.count(F.when(past & (days_before <= 90), 1)).alias("n_90"),
+                F.count(F.when(past & (days_before <= 180), 1)).alias("n_180"),
+                F.min(F.when(past, days_before)).alias("recency"),
+                F.max(F.when(past, days_before)).alias("tenure"),
+                F.sum(F.when(past & (d == "credit"), F.col("amount")).otherwise(0.0)).alias("credits"),
+                F.sum(F.when(past & (d == "debit"), F.col("amount")).otherwise(0.0)).alias("debits"),
+                F.count(F.when(F.col("transaction_date") >= instant(label_start), 1)).alias("n_later")))
     acc = clean_accounts.filter(F.col("account_id").isNotNull()).select(
         "account_id", "account_type", "current_balance")
     j = acc.join(per, "account_id", "left")
@@ -45,6 +51,7 @@ def dormancy_features(clean_accounts: DataFrame, clean_tx: DataFrame,
         .alias("f_savings"),
         F.coalesce((F.col("account_type") == "Checking").cast("double"), F.lit(0.0))
         .alias("f_checking"),
+        (z("n_later") == 0).cast("double").alias("label"),
     )
 
 
@@ -61,24 +68,21 @@ def dormancy_model(clean_accounts: DataFrame, clean_tx: DataFrame, feature_end:
 
     The label is "no transaction dated at or after ``label_start``". Returns the scores,
     the ROC area on the held-out accounts (None when they hold a single class) and the
-    hold-out size.
+    hold-out size. Features and labels are stored once, since fitting reads them many times.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    from ledgerflow.operators.approx import seeded_sample
-
-    start = instant(label_start)
-    active = (clean_tx.filter(F.col("account_id").isNotNull() & (F.col("transaction_date") >= start))
-              .select("account_id").distinct().withColumn("active", F.lit(True)))
-    feats = dormancy_features(clean_accounts, clean_tx, feature_end)
-    data = (feats.join(active, "account_id", "left")
-            .withColumn("label", F.col("active").isNull().cast("double")).drop("active"))
-    held_ids = seeded_sample(data.select("account_id"), "account_id", holdout, seed)
-    held = data.join(held_ids, "account_id", "left_semi")
-    train = data.join(held_ids, "account_id", "left_anti")
+    from ledgerflow.operators.approx import sampled
+
+    spark = clean_tx.sparkSession
+    path = fresh_work_dir(spark, "dormancy_features")
+    dormancy_features(clean_accounts, clean_tx, feature_end, label_start).write.parquet(path)
+    data = spark.read.parquet(path)
+    is_held = sampled("account_id", holdout, seed)
+    train = data.filter(~is_held)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
@@ -93,8 +97,8 @@ def dormancy_model(clean_accounts: DataFrame, clean_tx: DataFrame, feature_end:
         if sd > 0:
             margin = margin + F.lit(float(w / sd)) * F.col(name)
     scored = data.select("account_id", (1 / (1 + F.exp(-margin))).alias("dormancy_score"), "label")
-    held_scored = scored.join(held_ids, "account_id", "left_semi")
-    n_held = held.count()
+    held_scored = scored.filter(is_held)
+    n_held = held_scored.count()
     classes = held_scored.select("label").distinct().count()
     auc = None
     if classes == 2:

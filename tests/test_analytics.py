@@ -1,6 +1,7 @@
 """Checks for queries without an exact SQL statement: error bounds against exact answers,
 brute-force connected components, and determinism across partition counts."""
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
@@ -201,6 +202,27 @@ def test_dormancy_model_beats_floor(spark):
     assert 0.0 <= s[0] <= s[1] <= 1.0
 
 
+def test_dormancy_model_reads_the_ledger_once(spark):
+    from ledgerflow.operators import models
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # made-up accounts; every third has no entry after the features end
+    accounts = spark.createDataFrame([(f"a{i}", "Savings", float(i)) for i in range(60)],
+                                     "account_id string, account_type string, current_balance double")
+    entries = [(f"a{i}", 5.0, "Debit", an.FEATURE_END - dt.timedelta(days=i + 1)) for i in range(60)]
+    entries += [(f"a{i}", 5.0, "Credit", an.DORMANCY_START) for i in range(60) if i % 3]
+    ledger = spark.createDataFrame(entries, "account_id string, amount double, transaction_type string, transaction_date timestamp")
+    scores, _, n_held = models.dormancy_model(accounts, ledger.mapInArrow(counted, ledger.schema),
+                                              an.FEATURE_END, an.DORMANCY_START)
+    assert scores.count() == 60 and 0 < n_held < 60
+    assert read.value == len(entries)
+
+
 def test_segments_cover_customers(spark):
     d = sf_dir()
     seg = an.customer_segments(spark, d)
