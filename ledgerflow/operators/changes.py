@@ -51,8 +51,9 @@ def upsert(target: DataFrame, source: DataFrame, key: str, update_columns: Seque
     updated = target.join(incoming, key, "left").select(
         *[(F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c))
            if c in update_columns else F.col(c)).alias(c) for c in target.columns])
-    target_keys = target.select(key).filter(F.col(key).isNotNull())
-    new_rows = source.join(target_keys, key, "left_anti")
+    # Of the target's keys, only those in the source are needed; a large target has many more.
+    known = target.select(key).join(incoming.select(key), key, "left_semi")
+    new_rows = source.join(known, key, "left_anti")
     inserted = new_rows.select(
         *[(F.col(c) if c in insert_columns else F.lit(None)).cast(types[c]).alias(c)
           for c in target.columns])

@@ -141,6 +141,16 @@ def test_upsert_rules(spark):
     assert len(out) == 4
 
 
+def test_upsert_looks_up_only_the_keys_of_the_batch(spark):
+    target = spark.range(5000).select(F.col("id").cast("string").alias("customer_id"), F.lit("a@x").alias("email"))
+    batch = spark.createDataFrame([("7", "b@x"), ("new", "c@x"), (None, "d@x")], "customer_id string, email string")
+    out = changes.upsert(target, batch, "customer_id", ["email"], ["customer_id", "email"])
+    assert out.filter("email <> 'a@x'").count() == 3 and out.count() == 5002
+    # The rows to insert are those without a match, so the match itself must cut the target first.
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("LeftAnti"):]
+
+
 def test_upsert_repeated_key(spark):
     target = spark.createDataFrame([cust("c1", "old@x")], CUST_SCHEMA)
     batch = spark.createDataFrame([("c1", "a@x", "A", "L", "2025-01-02"),
