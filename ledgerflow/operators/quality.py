@@ -45,10 +45,14 @@ def duplicate_key_report(customers: DataFrame, accounts: DataFrame,
                                         S.TRANSACTION_COLUMNS)))
 
 
-def _scorecard(table: str, df: DataFrame, checks: dict) -> DataFrame:
+def _scorecard(table: str, df: DataFrame, checks: dict, keyed: dict[str, DataFrame]) -> DataFrame:
+    """One row per check; ``keyed`` holds the one-row counts of checks that compare keys."""
     aggs = [F.count(F.lit(1)).alias("total_rows")]
     aggs += [expr.cast("long").alias(name) for name, expr in checks.items()]
     wide = df.agg(*aggs)
+    for name, count in keyed.items():
+        wide = wide.crossJoin(count.toDF(name))
+    checks = [*checks, *keyed]
     stack = ", ".join(f"'{name}', `{name}`" for name in checks)
     return wide.selectExpr(f"'{table}' AS table_name",
                            f"stack({len(checks)}, {stack}) AS (check_name, failing)",
@@ -59,43 +63,54 @@ def _count_if(cond) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
+def _repeats(df: DataFrame, key: str) -> DataFrame:
+    """Rows with a key, less the distinct keys."""
+    return df.filter(F.col(key).isNotNull()).groupBy(key).count().agg(
+        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long"))
+
+
+def _unmatched(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Child rows whose key is NULL or in no parent row, counted key by key."""
+    keys = child.select(key, F.lit(1).alias("rows")).unionByName(
+        parent.filter(F.col(key).isNotNull()).select(key, F.lit(0).alias("rows")))
+    per_key = keys.groupBy(key).agg(F.sum("rows").alias("rows"), F.min("rows").alias("least"))
+    return per_key.agg(F.coalesce(F.sum(F.when(F.col("least") == 1, F.col("rows"))), F.lit(0)).cast("long"))
+
+
 def data_quality_summary(customers: DataFrame, accounts: DataFrame,
                          transactions: DataFrame) -> DataFrame:
-    """Failing rows per table and check; checks are independent of one another."""
+    """Failing rows per table and check; checks are independent of one another.
+
+    Checks that compare keys read the key column alone, so a task holds keys and one count each,
+    not every check's count for every key.
+    """
     def key_checks(key):
-        return {
-            "null_key": _count_if(F.col(key).isNull()),
-            "repeated_key": F.count(key) - F.countDistinct(key),
-        }
+        return {"null_key": _count_if(F.col(key).isNull())}
 
     c_checks = key_checks("customer_id")
     c_checks["invalid_email"] = _count_if(~has_at_sign(normalise_email(F.col("email"))))
 
-    known_customers = (customers.select("customer_id").filter(F.col("customer_id").isNotNull())
-                       .distinct().withColumn("_known_owner", F.lit(True)))
-    a = accounts.join(known_customers, "customer_id", "left")
     bal = parse_money_text(F.col("current_balance"))
     a_checks = key_checks("account_id")
     a_checks["unreadable_balance"] = _count_if(F.col("current_balance").isNotNull() & bal.isNull())
     a_checks["negative_balance"] = _count_if(bal < 0)
     a_checks["unknown_type"] = _count_if(
         ~F.coalesce(F.col("account_type").isin("Savings", "Checking", "Investment"), F.lit(False)))
-    a_checks["orphan_owner"] = _count_if(F.col("_known_owner").isNull())
 
-    known_accounts = (accounts.select("account_id").filter(F.col("account_id").isNotNull())
-                      .distinct().withColumn("_known_account", F.lit(True)))
-    t = transactions.join(known_accounts, "account_id", "left")
     t_checks = key_checks("transaction_id")
     t_checks["bad_amount"] = _count_if(~is_positive_amount(F.col("amount")))
     t_checks["unknown_type"] = _count_if(
         ~F.coalesce(F.col("transaction_type").isin("Debit", "Credit"), F.lit(False)))
-    t_checks["unknown_account"] = _count_if(F.col("_known_account").isNull())
     t_checks["null_date"] = _count_if(F.col("transaction_date").isNull())
 
     cols = ["table_name", "check_name", "failing", "total_rows"]
-    return (_scorecard("customers", customers, c_checks).select(*cols)
-            .unionByName(_scorecard("accounts", a, a_checks).select(*cols))
-            .unionByName(_scorecard("transactions", t, t_checks).select(*cols)))
+    keyed = {"accounts": {"repeated_key": _repeats(accounts, "account_id"),
+                          "orphan_owner": _unmatched(accounts, customers, "customer_id")},
+             "transactions": {"repeated_key": _repeats(transactions, "transaction_id"),
+                              "unknown_account": _unmatched(transactions, accounts, "account_id")}}
+    return (_scorecard("customers", customers, c_checks, {"repeated_key": _repeats(customers, "customer_id")}).select(*cols)
+            .unionByName(_scorecard("accounts", accounts, a_checks, keyed["accounts"]).select(*cols))
+            .unionByName(_scorecard("transactions", transactions, t_checks, keyed["transactions"]).select(*cols)))
 
 
 def column_profile(df: DataFrame) -> DataFrame:

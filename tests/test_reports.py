@@ -1,5 +1,8 @@
+import re
+
 import pytest
 
+from ledgerflow.operators import quality
 from ledgerflow.plans import reports as r
 from tests.conftest import sf_dir
 from tests.oracle import assert_matches
@@ -42,3 +45,24 @@ CASES = [
 def test_matches_sql(spark, scale, name, query, sql):
     d = sf_dir(scale)
     assert_matches(query(spark, d), sql, d)
+
+
+def test_scorecard_holds_only_keys_by_key(spark):
+    customers = spark.createDataFrame([("c1", "a@x.example"), ("c1", "none"), (None, None)], "customer_id string, email string")
+    accounts = spark.createDataFrame([("a1", "c1", "5", "Savings"), ("a1", "c9", "?", "S"), (None, None, "-1", None)],
+                                     "account_id string, customer_id string, current_balance string, account_type string")
+    ledger = spark.createDataFrame([("t1", "a1", 1.0, "Debit", None), ("t1", "a2", -1.0, "Credit", None),
+                                    ("t1", None, None, None, None), (None, "a2", 2.0, "debit", None)],
+                                   "transaction_id string, account_id string, amount double, transaction_type string, "
+                                   "transaction_date timestamp")
+    card = quality.data_quality_summary(customers, accounts, ledger)
+    got = {(r.table_name, r.check_name): (r.failing, r.total_rows) for r in card.collect()}
+    assert got == {
+        ("customers", "null_key"): (1, 3), ("customers", "repeated_key"): (1, 3), ("customers", "invalid_email"): (2, 3),
+        ("accounts", "null_key"): (1, 3), ("accounts", "repeated_key"): (1, 3), ("accounts", "unreadable_balance"): (1, 3),
+        ("accounts", "negative_balance"): (1, 3), ("accounts", "unknown_type"): (2, 3), ("accounts", "orphan_owner"): (2, 3),
+        ("transactions", "null_key"): (1, 4), ("transactions", "repeated_key"): (2, 4), ("transactions", "bad_amount"): (2, 4),
+        ("transactions", "unknown_type"): (2, 4), ("transactions", "unknown_account"): (3, 4), ("transactions", "null_date"): (4, 4)}
+    plan = card._jdf.queryExecution().executedPlan().toString()
+    by_key = re.findall(r"HashAggregate\(keys=\[\w+_id#\d+\], functions=\[(.*)\]", plan)
+    assert by_key and max(len(re.findall(r"(?:count|sum|min)\(", f)) for f in by_key) <= 2, by_key
