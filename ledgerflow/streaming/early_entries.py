@@ -10,10 +10,10 @@ from ledgerflow import schemas as S
 from ledgerflow.sources import versions
 from ledgerflow.streaming.ledger import BRONZE_TRANSACTION_SCHEMA, FirstArrivalStream
 
-ENTRY_COLUMNS = S.TRANSACTION_COLUMNS[:5]
 BRONZE_ACCOUNT_SCHEMA = T.StructType([
     T.StructField(c, T.TimestampType() if c == "ingestion_timestamp" else T.StringType()) for c in S.ACCOUNT_COLUMNS])
 ACCOUNT_SCHEMA = "account_id string, delivered_at timestamp"
+ARRIVED_SCHEMA = T.StructType([*BRONZE_TRANSACTION_SCHEMA.fields, T.StructField("delivered_at", T.TimestampType())])
 HELD_SCHEMA = T.StructType([*BRONZE_TRANSACTION_SCHEMA.fields[:5], T.StructField("arrived_at", T.TimestampType())])
 POSTED_SCHEMA = T.StructType([*HELD_SCHEMA.fields, T.StructField("posted_at", T.TimestampType())])
 
@@ -25,11 +25,12 @@ class EarlyEntryStream:
     checkpoint covers them. An account is known from its first delivery; either feed may run
     ahead of the other, as long as each arrives in order of its load time.
 
-    Tables under ``root``, all append-only with one version per micro-batch: ``emitted`` (the
-    first arrival of each entry), ``accounts`` (accounts first delivered), ``held`` (entries whose
-    account was not known on arrival) and ``posted``. An account is first delivered only once, so
-    joining the held entries with a batch's new accounts posts each of them exactly once, and no
-    batch rewrites what waits. A replayed batch rewrites its own versions only.
+    Tables under ``root``, all append-only with one version per micro-batch: ``accounts`` (accounts
+    first delivered), ``emitted`` (the first arrival of each entry, with its account's first delivery
+    if that was known by then; without one it waits) and ``posted`` (entries posted after waiting).
+    An account is first delivered only once, so joining the waiting entries with a batch's new
+    accounts posts each of them exactly once, and no batch rewrites what waits. A replayed batch
+    rewrites its own versions only.
     """
 
     def __init__(self, root: str):
@@ -52,14 +53,13 @@ class EarlyEntryStream:
                      .agg(F.min("ingestion_timestamp").alias("delivered_at"))
                      .join(known, "account_id", "left_anti"))
         new = self._add(delivered, "accounts", batch_id)
-        entries = self.arrivals.emit(batch.filter("is_entry"), batch_id).select(
-            *ENTRY_COLUMNS, F.col("ingestion_timestamp").alias("arrived_at"))
         accounts = known.unionByName(new)
-        self._add(entries.join(accounts, "account_id", "left_anti").select(*HELD_SCHEMA.names), "held", batch_id)
-        waiting = self._so_far(spark, "held", HELD_SCHEMA, batch_id)
-        posted = entries.join(accounts, "account_id").unionByName(waiting.join(new, "account_id"))
-        self._add(posted.select(*HELD_SCHEMA.names, F.greatest("arrived_at", "delivered_at").alias("posted_at")),
-                  "posted", batch_id)
+        self.arrivals.emit(batch.filter("is_entry"), batch_id, lambda entries: entries.join(accounts, "account_id", "left"))
+        waited = self._arrived(spark, batch_id).filter("delivered_at IS NULL").drop("delivered_at").join(new, "account_id")
+        self._add(_posted(waited), "posted", batch_id)
+
+    def _arrived(self, spark: SparkSession, before: int = 1 << 62) -> DataFrame:
+        return self._so_far(spark, "emitted", ARRIVED_SCHEMA, before).withColumnRenamed("ingestion_timestamp", "arrived_at")
 
     def run(self, spark: SparkSession, ledger: str, accounts: str, checkpoint: str) -> None:
         """Process all bronze rows that have arrived in the folders of both feeds."""
@@ -70,13 +70,19 @@ class EarlyEntryStream:
          .foreachBatch(self.handle).trigger(availableNow=True).start().awaitTermination())
 
     def posted(self, spark: SparkSession) -> DataFrame:
-        return self._so_far(spark, "posted", POSTED_SCHEMA)
+        return _posted(self._arrived(spark).filter("delivered_at IS NOT NULL")).unionByName(
+            self._so_far(spark, "posted", POSTED_SCHEMA))
 
     def waiting(self, spark: SparkSession) -> DataFrame:
-        """Held entries whose account is still unknown, or that name none."""
-        return self._so_far(spark, "held", HELD_SCHEMA).join(
+        """Entries whose account is still unknown, or that name none."""
+        return self._arrived(spark).filter("delivered_at IS NULL").join(
             self._so_far(spark, "accounts", ACCOUNT_SCHEMA), "account_id", "left_anti").select(*HELD_SCHEMA.names)
 
     def entries(self, spark: SparkSession) -> DataFrame:
         """Every entry once, with ``posted_at`` NULL while it waits."""
         return self.posted(spark).unionByName(self.waiting(spark), allowMissingColumns=True)
+
+
+def _posted(entries: DataFrame) -> DataFrame:
+    """Entries with their account's first delivery, as posted at the later of the two arrivals."""
+    return entries.select(*HELD_SCHEMA.names, F.greatest("arrived_at", "delivered_at").alias("posted_at"))
