@@ -141,6 +141,17 @@ def test_token_files_hold_every_text_in_order(spark, docs, tmp_path):
     assert "DELTA_BINARY_PACKED" in column.encodings and column.has_offset_index
 
 
+def test_punctuation_joins_marks_that_normalising_splits_off():
+    from tokenizers import Tokenizer
+
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["\u0958. \ufb2a!", "\u0130. i\u0307.", "d\u00e9j\u00e0, vu?! vu,", "it's' <|endoftext|>. ...", "", None]
+    ids, lengths = token_files.WordEncoder(vocabulary).encode(pa.array(texts), 2)
+    tokenizer = Tokenizer.from_file(vocabulary)
+    wanted = [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == wanted
+
+
 def test_mix_comes_near_its_targets_and_reruns_agree(spark):
     draw = random.Random(1)
     rows = [(i, "w " * draw.randint(1, 60), "en", ["a", "b", "c", None][min(i % 9, 3)], None) for i in range(900)]
