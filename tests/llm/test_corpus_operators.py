@@ -291,6 +291,26 @@ def test_mixing_weights_learn_from_every_part(spark):
         assert not np.allclose(context_mixing.fit_mixer(blocks, 4, odds), [0.2, 0.4, 0.4])
 
 
+def test_a_block_of_words_takes_little_more_than_its_words():
+    step, kind, learn = np.arange(20) * 1000, np.arange(20) % 3, np.arange(20) % 2 == 0
+    data = context_mixing.compressed(step=pa.array(step), kind=pa.array(kind, pa.int32()), learn=pa.array(learn))
+    assert len(data) < 150
+    batch = pa.RecordBatch.from_pydict({"part": [4], "data": [data]})
+    (got,) = context_mixing.read_blocks([batch])
+    assert all((a == b).all() for a, b in zip(got, (np.cumsum(step), kind, learn)))
+
+
+def test_text_likelihood_is_the_same_in_small_portions(docs, monkeypatch):
+    def scores():
+        found = context_mixing.log_likelihood(docs, F.col("doc_id") % 3 != 0, 20).collect()
+        return sorted((r.doc_id or -1, r.n_tokens, r.n_known, r.base_score, r.score) for r in found)
+
+    whole = scores()
+    monkeypatch.setattr(context_mixing, "PORTION", 1)
+    monkeypatch.setattr(context_mixing, "BUCKET", 7)
+    assert np.allclose(scores(), whole, atol=1e-3)
+
+
 def test_code_probabilities_sum_to_one():
     draw = np.random.default_rng(5)
     learned = draw.integers(0, 9, 16) * (draw.random(16) < 0.5)
